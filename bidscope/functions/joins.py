@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side table, in rows, that is broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The count is one cheap job over the side table.  A larger table is
+    returned unhinted and joins by shuffle, so the broadcast never grows
+    with the data.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
