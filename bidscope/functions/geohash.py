@@ -8,7 +8,10 @@ The index is estimated with a floor and corrected against the exact cell
 bounds, so rounding in the estimate never moves a point across a bound.
 
 The work is split over a few projections so that each intermediate value is
-computed once per row and the expression tree stays linear in size.
+computed once per row.  The finished cell is emitted by a one-element
+``explode``: Catalyst does not push predicates on a generator's output below
+it, so a later filter or an inferred join filter on the cell cannot inline
+the whole computation back into itself.
 """
 
 from __future__ import annotations
@@ -55,10 +58,11 @@ def with_geohash(
     lat_bits = total // 2
     tmp = [f"__gh_{out}_{k}" for k in ("lon", "lat", "elon", "elat", "ilon", "ilat", "code")]
     v_lon, v_lat, e_lon, e_lat, i_lon, i_lat, code = tmp
-    in_range = lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
-    step = df.withColumns({
-        v_lon: F.when(in_range, lon),
-        v_lat: F.when(in_range, lat),
+    step = df.withColumns({v_lon: lon, v_lat: lat})
+    in_range = F.col(v_lon).between(-180.0, 180.0) & F.col(v_lat).between(-90.0, 90.0)
+    step = step.withColumns({
+        v_lon: F.when(in_range, F.col(v_lon)),
+        v_lat: F.when(in_range, F.col(v_lat)),
     })
     step = step.withColumns({
         e_lon: _estimate(F.col(v_lon), -180.0, 180.0, lon_bits),
@@ -93,7 +97,8 @@ def with_geohash(
         for k in range(precision)
     ]
     known = F.col(v_lon).isNotNull() & F.col(v_lat).isNotNull()
-    return step.withColumn(out, F.when(known, F.concat(*chars))).drop(*tmp)
+    cell = F.explode(F.array(F.when(known, F.concat(*chars)))).alias(out)
+    return step.select(*[F.col(c) for c in df.columns if c != out], cell)
 
 
 def readable_coordinate(col: Column | str) -> Column:

@@ -59,8 +59,9 @@ def java_string_hash(col: Column | str) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("long")).otherwise(signed)
 
 
-# Java's number grammar: an int is an optionally signed run of ASCII digits;
-# a double may be surrounded by characters up to U+0020, may be NaN or
+# Java's number grammar.  An int is an optionally signed run of ASCII digits
+# within the 32-bit range.  A double is what java.lang.Double.parseDouble
+# accepts: optional surrounding characters up to U+0020, a sign, NaN,
 # Infinity, a decimal with optional fraction and exponent, or a hexadecimal
 # float, each optionally followed by d, D, f or F.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
@@ -70,6 +71,8 @@ DOUBLE_PATTERN = (
     r"(0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))"
     r"[\x00-\x20]*\z"
 )
+# The only special doubles Java accepts.
+_JAVA_SPECIAL_DOUBLE = r"^[\x00-\x20]*[+-]?(NaN|Infinity)[\x00-\x20]*\z"
 
 
 def parse_int(col: Column | str) -> Column:
@@ -79,6 +82,18 @@ def parse_int(col: Column | str) -> Column:
 
 
 def parse_double(col: Column | str) -> Column:
-    """Text to a double under Java's rules, or null when the text is not one."""
+    """Text to a double under Java's rules, or null when the text is not one.
+
+    Spark's string-to-double cast runs Java's parser and, only when that
+    fails, also accepts the literals inf, infinity and nan in any case.  So
+    the cast alone decides every text except those holding ``inf`` or
+    ``nan``, which must also be spelled as Java spells them.  This keeps the
+    common path to one cast, with no regular expression.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
+    lowered = F.lower(c)
+    maybe_special = lowered.contains("inf") | lowered.contains("nan")
+    return (
+        F.when(maybe_special, F.when(c.rlike(_JAVA_SPECIAL_DOUBLE), c.try_cast("double")))
+        .otherwise(c.try_cast("double"))
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.text import DOUBLE_PATTERN, INT_PATTERN, parse_double, parse_int
+from bidscope.functions.text import parse_double, parse_int
 from bidscope.schema import LOG_FIELDS, NUM_LOG_FIELDS
 
 
@@ -73,8 +73,7 @@ def ingest_coercions(lines: DataFrame) -> DataFrame:
         if kind == "s":
             continue
         text = F.get(F.col("fields"), i)
-        pattern = INT_PATTERN if kind == "i" else DOUBLE_PATTERN
-        valid = text.rlike(pattern) & (parse_int(text) if kind == "i" else parse_double(text)).isNotNull()
+        valid = (parse_int(text) if kind == "i" else parse_double(text)).isNotNull()
         checks.append(F.struct(F.lit(name).alias("field"), text.alias("raw"), valid.alias("ok")))
     bad = F.filter(F.array(*checks), lambda c: ~F.coalesce(c["ok"], F.lit(False)))
     return (
