@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidscope.schema import KPI_METRICS
-
 
 def write_log(log: DataFrame, path: str) -> None:
     """Write the typed log as Parquet; fails when ``path`` exists."""
@@ -52,10 +54,42 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("errorifexists").text(path)
 
 
+def shortest_double_text(v: float) -> str:
+    """The shortest decimal that reads back as ``v``, laid out as Java prints doubles.
+
+    Plain notation with at least one fraction digit for 0.001 <= |v| < 10^7
+    (``12.5``, ``0.001``), otherwise ``d.dddE<exp>`` (``1.0E-4``, ``1.2345E7``).
+    """
+    if math.isnan(v):
+        return "NaN"
+    if math.isinf(v):
+        return "Infinity" if v > 0 else "-Infinity"
+    if v == 0:
+        return "-0.0" if math.copysign(1.0, v) < 0 else "0.0"
+    sign = "-" if v < 0 else ""
+    parts = Decimal(repr(abs(v))).normalize().as_tuple()
+    digits = "".join(str(d) for d in parts.digits)
+    point = len(digits) - 1 + parts.exponent
+    if 1e-3 <= abs(v) < 1e7:
+        if point >= 0:
+            whole = digits[: point + 1].ljust(point + 1, "0")
+            frac = digits[point + 1:] or "0"
+        else:
+            whole, frac = "0", "0" * (-point - 1) + digits
+        return f"{sign}{whole}.{frac}"
+    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{point}"
+
+
+@F.pandas_udf(T.StringType())
+def _double_text(values: pd.Series) -> pd.Series:
+    # Nulls arrive as NaN; the caller keeps only the results of non-null inputs.
+    return values.astype("float64").map(shortest_double_text)
+
+
 def java_text(col: Column, dtype: T.DataType) -> Column:
-    """A value as Java prints it: decimal integers, doubles like ``12.5`` or ``1.0E-4``, null as null."""
+    """A value as text: decimal integers, shortest round-trip doubles, null as ``null``."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        text = col.cast("string")
+        text = F.when(col.isNotNull(), _double_text(col.cast("double")))
     else:
         text = col.cast("string")
     return F.coalesce(text, F.lit("null"))
@@ -66,8 +100,3 @@ def tuple_lines(report: DataFrame) -> DataFrame:
     fields = [java_text(F.col(f.name), f.dataType) for f in report.schema.fields]
     return report.select(F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")")).alias("line"))
 
-
-__all__ = [
-    "KPI_METRICS", "write_log", "write_log_partitioned", "write_snapshot", "write_json_lines",
-    "write_text_lines", "java_text", "tuple_lines",
-]
