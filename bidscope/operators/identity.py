@@ -38,7 +38,9 @@ def in_box(lon_text: Column, lat_text: Column, box: tuple[float, float, float, f
     lon_min, lon_max, lat_min, lat_max = box
     lon = parse_double(lon_text)
     lat = parse_double(lat_text)
-    return F.coalesce(lon.between(lon_min, lon_max) & lat.between(lat_min, lat_max), F.lit(False))
+    # The explicit null tests reach the Parquet scan as pushed filters.
+    inside = F.coalesce(lon.between(lon_min, lon_max) & lat.between(lat_min, lat_max), F.lit(False))
+    return lon_text.isNotNull() & lat_text.isNotNull() & inside
 
 
 def filter_identified_located(log: DataFrame, box=LOOSE_BOX) -> DataFrame:
