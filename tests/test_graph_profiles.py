@@ -161,3 +161,55 @@ def test_component_members_of_a_hub(spark):
     labels = connected_components(_edges_df(spark, edges))
     rows = component_members(labels).collect()
     assert len(rows) == 1 and rows[0].size == 121 and rows[0].component == "d000"
+
+
+def _keyed_duckdb(tables_dir):
+    """DuckDB copy of the tables with every event keyed uniquely."""
+    con = duckdb.connect()
+    con.execute(
+        "CREATE TABLE bid_events AS SELECT * REPLACE (sessionid || '#' || "
+        f"CAST(row_number() OVER () AS VARCHAR) AS sessionid) FROM read_parquet('{tables_dir}/bid_events.parquet')")
+    for t in ["app_dict_lines", "stopword_lines", "area_store"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t)}.parquet')")
+    return con
+
+
+def test_business_variants_and_event_profiles(spark, tables_odd):
+    from tests.test_geo import _cell, _in_tight
+
+    con = _keyed_duckdb(tables_odd)
+    events = con.execute("SELECT sessionid, long, lat FROM bid_events").fetchall()
+    first = {sid: (ids[0] if ids else None) for sid, ids in con.execute(load("with_ids")).fetchall()}
+    store = dict(con.execute("SELECT geohash, business FROM area_store").fetchall())
+    business = defaultdict(list)
+    for sid, lon, lat in events:
+        if sid in first and _in_tight(lon, lat) and _cell(lon, lat) in store:
+            business[sid] += [p for p in store[_cell(lon, lat)].split(";") if p]
+    edges = con.execute(load("identity_edges")).fetchall()
+    vertices = [v for (v,) in con.execute(load("identity_vertices")).fetchall()]
+    labels = union_find_labels(edges, vertices)
+
+    expected = Counter()
+    for sid, tag, w in con.execute(load("event_tags")).fetchall():
+        if first[sid] is not None:
+            expected[(labels[first[sid]], tag)] += w
+    for sid, pieces in business.items():
+        if first[sid] is not None:
+            for p in pieces:
+                expected[(labels[first[sid]], p)] += 1
+    got = {(r.profile_id, r.tag): r.weight for r in plans.user_profiles_with_business(spark, tables_odd).collect()}
+    assert got == dict(expected)
+
+    # Tags with business: compare per original session id as multisets.
+    want_tags = Counter((sid.rsplit("#", 1)[0], tag, w) for sid, tag, w in con.execute(load("event_tags")).fetchall())
+    for sid, pieces in business.items():
+        for p in pieces:
+            want_tags[(sid.rsplit("#", 1)[0], p, 1)] += 1
+    from bidscope.plans import tagging
+
+    got_tags = Counter(tuple(r) for r in tagging.event_tags_with_business(spark, tables_odd).collect())
+    assert got_tags == want_tags
+
+    want_profiles = Counter((sid.rsplit("#", 1)[0], labels[f]) for sid, f in first.items() if f is not None)
+    got_profiles = Counter(tuple(r) for r in plans.event_profiles(spark, tables_odd).collect())
+    assert got_profiles == want_profiles
