@@ -102,7 +102,7 @@ def connected_components(
     vertices.  Returns ``(id, component)``.
     """
     _require_checkpoint_dir(edges)
-    e = _canonical(edges).checkpoint()
+    e = _canonical(edges)
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
         if _violations(e) == 0:
@@ -114,11 +114,10 @@ def connected_components(
     labels = children.unionByName(roots)
     if vertices is None:
         return labels
-    v = vertices.select("id").distinct()
-    return (
-        v.join(labels, "id", "left")
-        .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
-    )
+    # A vertex without edges is its own component; every other vertex's
+    # label is smaller than itself, so the minimum picks it.
+    own = vertices.select("id", F.col("id").alias("component"))
+    return labels.unionByName(own).groupBy("id").agg(F.min("component").alias("component"))
 
 
 def identity_components(log: DataFrame) -> DataFrame:

@@ -74,6 +74,14 @@ def _dict_side(dictionary: DataFrame) -> DataFrame:
         F.col("appid").alias("_dict_appid"), F.col("name").alias("_dict_name")))
 
 
+def lookup_app_name(log: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add ``app_name``: the tag-mode dictionary name of ``appid``, or the id itself when unlisted."""
+    d = _dict_side(dictionary)
+    joined = log.join(d, log["appid"] == d["_dict_appid"], "left")
+    name = F.when(F.col("_dict_appid").isNotNull(), F.col("_dict_name")).otherwise(F.col("appid"))
+    return joined.withColumn("app_name", name).drop("_dict_appid", "_dict_name")
+
+
 def _with_app_tag(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``_app_tag``: APP + logged name, else the dictionary name of the id, else the id."""
     d = _dict_side(dictionary)
@@ -114,8 +122,11 @@ def app_tags(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _drop_stopwords(rows: DataFrame, stop: DataFrame, key: str) -> DataFrame:
-    """Anti join on exact text; rows whose ``key`` is null are kept."""
+def drop_stopwords(rows: DataFrame, stop: DataFrame, key: str = "word") -> DataFrame:
+    """Rows whose ``key`` is not exactly a stop word (anti join; null keys are kept).
+
+    Repeated words stay repeated, unlike a set difference.
+    """
     s = broadcast_if_small(stop.select(F.col("word").alias("_stop")))
     return rows.join(s, rows[key] == s["_stop"], "left_anti")
 
@@ -123,7 +134,7 @@ def _drop_stopwords(rows: DataFrame, stop: DataFrame, key: str) -> DataFrame:
 def keyword_tags(log: DataFrame, stop: DataFrame) -> DataFrame:
     """K + each keyword piece of 3 to 8 UTF-16 units that is not a stop word; repeats kept."""
     pieces = log.select("sessionid", F.explode(keyword_pieces()).alias("_word"))
-    kept = _drop_stopwords(pieces, stop, "_word")
+    kept = drop_stopwords(pieces, stop, "_word")
     return kept.select("sessionid", F.concat(F.lit("K"), F.col("_word")).alias("tag"),
                        F.lit(1).cast("long").alias(_WEIGHT))
 
@@ -175,17 +186,27 @@ def identified_tag_rows(log: DataFrame, dictionary: DataFrame, stop: DataFrame)
         F.get(F.col("_ids"), 0).alias("first_id"),
         F.explode(F.concat(weighted(F.col("_ids"), 0), weighted(plain, 1), words)).alias("t"),
     ).select("sessionid", "first_id", "t.tag", "t.weight", "t.word")
-    return _drop_stopwords(rows, stop, "word").drop("word")
+    return drop_stopwords(rows, stop, "word").drop("word")
+
 
+def event_tags(
+    log: DataFrame, dictionary: DataFrame, stop: DataFrame, extra_taggers=(),
+) -> DataFrame:
+    """Every profile tag of each identified event, ids included at weight 0.
 
-def event_tags(log: DataFrame, dictionary: DataFrame, stop: DataFrame) -> DataFrame:
-    """Every profile tag of each identified event, ids included at weight 0."""
-    return identified_tag_rows(log, dictionary, stop).select("sessionid", "tag", "weight")
+    ``extra_taggers`` are further taggers, each a function from the
+    identified events to ``(sessionid, tag, weight)`` rows, such as
+    ``lambda ev: business_tags(ev, areas)``.
+    """
+    rows = identified_tag_rows(log, dictionary, stop).select("sessionid", "tag", "weight")
+    identified_events = log.where(identified())
+    for tagger in extra_taggers:
+        rows = rows.unionByName(tagger(identified_events).select("sessionid", "tag", "weight"))
+    return rows
 
 
 def event_tags_with_business(
     log: DataFrame, dictionary: DataFrame, stop: DataFrame, areas: DataFrame
 ) -> DataFrame:
     """``event_tags`` plus business-area tags of the same identified events."""
-    business = business_tags(log.where(identified()), areas)
-    return event_tags(log, dictionary, stop).unionByName(business)
+    return event_tags(log, dictionary, stop, extra_taggers=[lambda ev: business_tags(ev, areas)])

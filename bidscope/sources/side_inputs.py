@@ -5,9 +5,13 @@ Both arrive as text lines (a ``value`` column), one entry per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The two readings of the app dictionary.
+REPORT_MODE = "report"
+TAG_MODE = "tags"
+
 # Dictionary lines are tab-separated: number, app name, category, page URL, app id.
 _DICT_FIELDS = 5
 _NAME_FIELD = 1
@@ -49,3 +53,18 @@ def app_dictionary_tags(lines: DataFrame) -> DataFrame:
 def stopwords(lines: DataFrame) -> DataFrame:
     """Stop words as a set of exact words: no trimming, case kept, '' included."""
     return lines.select(F.col("value").alias("word")).distinct()
+
+
+def read_app_dictionary(spark: SparkSession, path: str, mode: str = TAG_MODE) -> DataFrame:
+    """Read dictionary text files at ``path`` in ``report`` or ``tags`` mode."""
+    lines = spark.read.text(path)
+    if mode == REPORT_MODE:
+        return app_dictionary_report(lines)
+    if mode == TAG_MODE:
+        return app_dictionary_tags(lines)
+    raise ValueError(f"unknown dictionary mode {mode!r}")
+
+
+def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
+    """Read stop-word text files at ``path`` (one word per line)."""
+    return stopwords(spark.read.text(path))
