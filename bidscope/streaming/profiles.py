@@ -8,10 +8,13 @@ State after batch n lives in ``<state_dir>/v=<n>``:
 
 ``<state_dir>/versions`` lists the completed versions.
 
-A batch merges its own per-device tag sums into ``tags`` and links its ids
-to the previous components: the old labelling is fed back as star edges
+A batch merges its own per-device tag sums into ``tags`` and re-links only
+the components it touches: their old labelling is fed back as star edges
 ``id -> component`` together with the batch's new edges, so a new link
 merges profiles and the merged profile takes the smallest id of the union.
+Untouched components keep their labels and profiles as they are, so the
+graph work of a batch grows with what the batch reaches, not with the
+history.
 Batch n reads only version n-1 and overwrites version n, so a batch replayed
 after a restart produces the same state and nothing is counted twice.
 """
@@ -43,34 +46,54 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def update_profiles(
     batch: DataFrame, batch_id: int, dictionary: DataFrame, stop: DataFrame, state_dir: str
 ) -> None:
-    """Fold one batch of events into the profile state (version ``batch_id``)."""
+    """Fold one batch of events into the profile state (version ``batch_id``).
+
+    Only the components the batch touches are re-linked and re-summed: the
+    batch's ids, the previous components of those ids and every id in them.
+    Labels and profiles of untouched components are carried over unchanged.
+    """
     spark = batch.sparkSession
     prev = _version(state_dir, batch_id - 1)
     prev_tags = _read_or_none(spark, f"{prev}/tags") if batch_id > 0 else None
     prev_labels = _read_or_none(spark, f"{prev}/labels") if batch_id > 0 else None
+    prev_profiles = _read_or_none(spark, f"{prev}/profiles") if batch_id > 0 else None
 
     rows = identified_tag_rows(batch, dictionary, stop).where(F.col("first_id").isNotNull())
-    new_tags = rows.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
+    batch_tags = rows.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
     ids = batch.where(identified()).select(ids_column().alias("ids")).where(F.size("ids") > 0)
     pairs = ids.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst"))
-    edges = pairs.where(F.col("src") != F.col("dst")).select("src", "dst")
-    vertices = pairs.select(F.col("dst").alias("id"))
-
-    if prev_tags is not None and prev_labels is not None:
-        new_tags = (
-            prev_tags.unionByName(new_tags)
-            .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
-        )
-        edges = edges.unionByName(
-            prev_labels.select(F.col("id").alias("src"), F.col("component").alias("dst")))
-        vertices = vertices.unionByName(prev_labels.select("id"))
+    batch_edges = pairs.where(F.col("src") != F.col("dst")).select("src", "dst")
+    batch_ids = pairs.select(F.col("dst").alias("id")).distinct()
 
     out = _version(state_dir, batch_id)
-    new_tags.write.mode("overwrite").parquet(f"{out}/tags")
+    if prev_tags is None or prev_labels is None or prev_profiles is None:
+        tags, edges, vertices = batch_tags, batch_edges, batch_ids
+        kept_labels = kept_profiles = None
+    else:
+        tags = (prev_tags.unionByName(batch_tags)
+                .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight")))
+        touched = (prev_labels.join(batch_ids, "id", "left_semi")
+                   .select(F.col("component").alias("_touched")).distinct())
+        old = prev_labels.join(touched, prev_labels["component"] == touched["_touched"], "left_semi")
+        edges = batch_edges.unionByName(old.select(F.col("id").alias("src"), F.col("component").alias("dst")))
+        vertices = batch_ids.unionByName(old.select("id"))
+        kept_labels = prev_labels.join(touched, prev_labels["component"] == touched["_touched"], "left_anti")
+        kept_profiles = prev_profiles.join(
+            touched, prev_profiles["profile_id"] == touched["_touched"], "left_anti")
+
+    tags.write.mode("overwrite").parquet(f"{out}/tags")
     tags = spark.read.parquet(f"{out}/tags")
-    connected_components(edges, vertices).write.mode("overwrite").parquet(f"{out}/labels")
-    labels = spark.read.parquet(f"{out}/labels")
-    profiles_from_tag_rows(tags, labels).write.mode("overwrite").parquet(f"{out}/profiles")
+    fresh_labels = connected_components(edges, vertices)
+    fresh_labels.write.mode("overwrite").parquet(f"{out}/fresh_labels")
+    fresh_labels = spark.read.parquet(f"{out}/fresh_labels")
+    labels = fresh_labels if kept_labels is None else kept_labels.unionByName(fresh_labels)
+    labels.write.mode("overwrite").parquet(f"{out}/labels")
+
+    fresh_tags = tags.join(fresh_labels.select(F.col("id").alias("first_id")), "first_id", "left_semi")
+    profiles = profiles_from_tag_rows(fresh_tags, fresh_labels)
+    if kept_profiles is not None:
+        profiles = kept_profiles.unionByName(profiles)
+    profiles.write.mode("overwrite").parquet(f"{out}/profiles")
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
         f"{state_dir}/versions")
 

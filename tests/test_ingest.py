@@ -112,3 +112,20 @@ def test_partitioned_layout_keeps_empty_and_leading_zero_places(spark, scratch):
     write_log_partitioned(I.ingest_log(df), f"{scratch}/p")
     row = read_partitioned_log(spark, f"{scratch}/p").first()
     assert (row.provincename, row.cityname) == ("01", "")
+
+
+def test_bzip2_text_reads_like_plain_text(spark, tables_small, scratch):
+    import bz2
+
+    from bidscope.sources.tables import read_raw_log
+
+    lines = [r.value for r in spark.read.parquet(f"{tables_small}/raw_log_lines.parquet").collect()]
+    # Keep lines without line breaks inside, as a text file holds one line per row.
+    lines = [v for v in lines if "\n" not in v and "\r" not in v]
+    with bz2.open(f"{scratch}/log.bz2", "wt", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    from_text = I.ingest_log(read_raw_log(spark, f"{scratch}/log.bz2"))
+    from_rows = I.ingest_log(spark.createDataFrame([(v,) for v in lines], "value string"))
+    key = [F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in LOG_COLUMNS]
+    assert sorted(tuple(r) for r in from_text.select(*key).collect()) == sorted(
+        tuple(r) for r in from_rows.select(*key).collect())
