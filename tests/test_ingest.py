@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyspark.sql.functions as F
+import pytest
 
 from bidscope.operators import ingest as I
 from bidscope.plans import ingest as ingest_plans
@@ -63,8 +64,10 @@ def test_every_raw_line_is_ingested_or_rejected(spark, tables_odd):
     assert kept + dropped == lines.count()
 
 
-def test_coercions_match_a_python_reading_of_the_lines(spark, tables_mid):
-    lines = spark.read.parquet(f"{tables_mid}/raw_log_lines.parquet")
+@pytest.mark.parametrize("which", ["tables_mid", "tables_odd"])
+def test_coercions_and_rejects_match_a_python_reading_of_the_lines(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    lines = spark.read.parquet(f"{tables_dir}/raw_log_lines.parquet")
     import re
 
     int_ok = re.compile(r"[+-]?[0-9]+\Z")
@@ -72,10 +75,12 @@ def test_coercions_match_a_python_reading_of_the_lines(spark, tables_mid):
         r"[\x00-\x20]*[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)|"
         r"(0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))[\x00-\x20]*\Z")
     expected = []
+    rejected = []
     for (value,) in lines.collect():
         limit = len(value)
         fields = value.split(",", limit - 1) if limit > 0 else [value]
         if len(fields) < 85:
+            rejected.append((value, value.count(",") + 1))
             continue
         for i, (name, kind) in enumerate(LOG_FIELDS):
             text = fields[i]
@@ -87,8 +92,10 @@ def test_coercions_match_a_python_reading_of_the_lines(spark, tables_mid):
                 continue
             if not ok:
                 expected.append((fields[0], name, text))
-    got = [tuple(r) for r in ingest_plans.ingest_coercions(spark, tables_mid).collect()]
+    got = [tuple(r) for r in ingest_plans.ingest_coercions(spark, tables_dir).collect()]
     assert sorted(got) == sorted(expected)
+    got_rejects = [tuple(r) for r in I.ingest_rejects(lines).collect()]
+    assert sorted(got_rejects) == sorted(rejected)
 
 
 def test_ingest_round_trip_through_both_layouts(spark, tables_small, scratch):
