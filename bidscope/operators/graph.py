@@ -85,8 +85,13 @@ def _violations(edges: DataFrame) -> int:
 
 
 def _require_checkpoint_dir(edges: DataFrame) -> None:
-    sc = edges.sparkSession.sparkContext
+    spark = edges.sparkSession
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            return
         raise ValueError(
             "connected components need a checkpoint directory: set spark.checkpoint.dir "
             "to a folder every executor can reach")
