@@ -62,12 +62,18 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Each vertex u links itself and its smaller neighbours to m(u), the
-    # smallest of them.
+    # smallest of them.  Both links of an edge come out of one pass.
     m = _min_smaller_neighbour(edges)
     joined = edges.join(m, edges["src"] == m["_u"], "inner")
-    own = joined.select("src", F.col("_m").alias("dst"))
-    others = joined.select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
-    return own.unionByName(others).where(F.col("src") != F.col("dst")).distinct()
+    links = F.array(
+        F.struct(F.col("src").alias("src"), F.col("_m").alias("dst")),
+        F.struct(F.col("dst").alias("src"), F.col("_m").alias("dst")),
+    )
+    return (
+        joined.select(F.inline(links))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
 
 
 def _violations(edges: DataFrame) -> int:
@@ -109,7 +115,10 @@ def connected_components(
     _require_checkpoint_dir(edges)
     e = _canonical(edges)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        # Each star step reads its input twice (edges and per-vertex minima),
+        # so both read a checkpoint instead of recomputing the step before.
+        e = _large_star(e).checkpoint()
+        e = _small_star(e).checkpoint()
         if _violations(e) == 0:
             break
     else:
@@ -126,10 +135,15 @@ def connected_components(
 
 
 def identity_components(log: DataFrame) -> DataFrame:
-    """Each id of identified events with the smallest id connected to it."""
-    ev = with_ids(log).where(F.size("ids") > 0)
-    pairs = ev.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst"))
-    edges = pairs.where(F.col("src") != F.col("dst")).distinct()
+    """Each id of identified events with the smallest id connected to it.
+
+    The distinct (first id, id) pairs are checkpointed once; they give both
+    the edges and the vertices (a pair of an id with itself keeps an id
+    that is linked to nothing else), so the log is scanned once.
+    """
+    _require_checkpoint_dir(log)
+    pairs = identity_edges(log).checkpoint()
+    edges = pairs.where(F.col("src") != F.col("dst"))
     vertices = pairs.select(F.col("dst").alias("id"))
     return connected_components(edges, vertices)
 
