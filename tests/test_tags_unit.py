@@ -95,3 +95,33 @@ def test_unidentified_and_blank_id_events(spark):
     stop = spark.createDataFrame([], "word string")
     sessions = {r.sessionid for r in TG.event_tags(log, dictionary, stop).collect()}
     assert sessions == {"blank", "hashed"}
+
+
+def test_located_filter_uses_the_loose_box(spark):
+    from bidscope.operators.identity import TIGHT_BOX, filter_identified_located
+
+    log = _log(spark, [
+        {"sessionid": "in", "imei": "i1", "long": "73.0", "lat": "54"},
+        {"sessionid": "edge", "imei": "i2", "long": " 136 ", "lat": "3.0"},
+        {"sessionid": "out", "imei": "i3", "long": "136.01", "lat": "30"},
+        {"sessionid": "junk", "imei": "i4", "long": "1,2", "lat": "30"},
+        {"sessionid": "noid", "long": "100", "lat": "30"},
+    ])
+    got = sorted(r.sessionid for r in filter_identified_located(log).collect())
+    assert got == ["edge", "in"]
+    assert [r.sessionid for r in filter_identified_located(log, TIGHT_BOX).collect()] == []
+
+
+def test_side_inputs_read_from_text_files(spark, scratch):
+    from bidscope.sources.side_inputs import read_app_dictionary, read_stopwords
+
+    with open(f"{scratch}/dict.txt", "w", encoding="utf-8") as fh:
+        fh.write("1\tMaps\tTools\thttp://x\ta1\n2\tMaps2\tTools\thttp://y\ta1\t\n3\tEmpty\tTools\thttp://z\t\n")
+    with open(f"{scratch}/stop.txt", "w", encoding="utf-8") as fh:
+        fh.write("news\nnews\n News\n\n")
+    report = sorted(tuple(r) for r in read_app_dictionary(spark, f"{scratch}/dict.txt", "report").collect())
+    assert report == [("a1", "Maps"), ("a1", "Maps2")]
+    tags = sorted(tuple(r) for r in read_app_dictionary(spark, f"{scratch}/dict.txt", "tags").collect())
+    assert tags == [("", "Empty"), ("a1", "Maps")]
+    words = sorted(r.word for r in read_stopwords(spark, f"{scratch}/stop.txt").collect())
+    assert words == ["", " News", "news"]
