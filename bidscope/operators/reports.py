@@ -218,11 +218,11 @@ def media_channel_reports(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """App report (through the report-mode dictionary) and channel report together.
 
     Rows are ``(report, label, metrics)`` with report ``appname`` or
-    ``adplatformproviderid``; the channel label is the id in decimal.
+    ``channel``; the channel label is the channel id in decimal.
     """
     app = kpi_by_app(log, dictionary).select(
         F.lit("appname").alias("report"), F.col("appname").alias("label"), *KPI_METRICS)
     channel = kpi_by_channel(log).select(
-        F.lit("adplatformproviderid").alias("report"),
+        F.lit("channel").alias("report"),
         F.col("adplatformproviderid").cast("string").alias("label"), *KPI_METRICS)
     return app.unionByName(channel)

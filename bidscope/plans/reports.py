@@ -85,9 +85,9 @@ def media_channel_reports(spark, tables_dir, jdbc_url=None, jdbc_properties=None
     """App report (through the dictionary) and channel report, each to its own table."""
     reports = R.media_channel_reports(inputs.log(spark, tables_dir), inputs.dict_report(spark, tables_dir))
     if jdbc_url:
-        for name in ("appname", "adplatformproviderid"):
-            one = reports.where(F.col("report") == name).drop("report").withColumnRenamed("label", name)
-            overwrite_jdbc(one, jdbc_url, name, jdbc_properties)
+        for report, table in (("appname", "appname"), ("channel", "adplatformproviderid")):
+            one = reports.where(F.col("report") == report).drop("report").withColumnRenamed("label", table)
+            overwrite_jdbc(one, jdbc_url, table, jdbc_properties)
     return reports
 
 
