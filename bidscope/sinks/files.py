@@ -43,10 +43,11 @@ def write_snapshot(df: DataFrame, path: str, source_paths: tuple[str, ...] = ())
 def write_json_lines(report: DataFrame, path: str) -> None:
     """Write a small report as one JSON-lines file, replacing the folder's earlier file.
 
-    Only for results whose size is bounded by their number of groups; the
-    single file is written by one task.
+    Only for results whose size is bounded by their number of groups.  The
+    finished rows move to one task; ``repartition`` rather than ``coalesce``
+    keeps the aggregation before it running on all tasks.
     """
-    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    report.repartition(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:
