@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side table, in rows, that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side table, in rows, that is broadcast to every executor.  The side
+# tables joined here are two or three short strings per row, so this keeps a
+# broadcast in the tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
