@@ -60,3 +60,20 @@ def test_coordinate_filters_reach_the_scan(spark, tables_small):
     scan = text.split("(1) Scan parquet", 1)[1].split("\n\n", 1)[0]
     assert "PushedFilters: [IsNotNull(long), IsNotNull(lat)]" in scan
     assert "ReadSchema: struct<long:string,lat:string>" in scan
+
+
+def test_broadcast_only_under_the_row_bound(spark):
+    from bidscope.functions.joins import broadcast_if_small
+
+    big = spark.range(1000).selectExpr("cast(id as string) as k", "id as v")
+    side = spark.range(50).selectExpr("cast(id as string) as k", "id * 2 as w")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small_plan = plan_text(big.join(broadcast_if_small(side, max_rows=100), "k"))
+        large_plan = plan_text(big.join(broadcast_if_small(side, max_rows=10), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in tree(small_plan)
+    assert "BroadcastHashJoin" not in tree(large_plan)
+    assert big.join(broadcast_if_small(side, max_rows=10), "k").count() == 50
