@@ -35,8 +35,11 @@ def identity_vertices(log: DataFrame) -> DataFrame:
 
 
 def identity_edges(log: DataFrame) -> DataFrame:
-    """Distinct ``(src, dst)`` pairs linking each event's first id to each of its ids."""
-    ev = with_ids(log).where(F.size("ids") > 0)
+    """Distinct ``(src, dst)`` pairs linking each event's first id to each of its ids.
+
+    An event whose id list is empty explodes to no pair.
+    """
+    ev = with_ids(log)
     return ev.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst")).distinct()
 
 

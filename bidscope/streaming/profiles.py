@@ -60,7 +60,7 @@ def update_profiles(
 
     rows = identified_tag_rows(batch, dictionary, stop).where(F.col("first_id").isNotNull())
     batch_tags = rows.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
-    ids = batch.where(identified()).select(ids_column().alias("ids")).where(F.size("ids") > 0)
+    ids = batch.where(identified()).select(ids_column().alias("ids"))
     pairs = ids.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst"))
     batch_edges = pairs.where(F.col("src") != F.col("dst")).select("src", "dst")
     batch_ids = pairs.select(F.col("dst").alias("id")).distinct()
