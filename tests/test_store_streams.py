@@ -116,7 +116,13 @@ def test_streams_resume_without_repeating(spark, tables_mid, scratch):
     run = f"{scratch}/run"
     streams.stream_event_tags(spark, folder, run_dir=f"{run}/tags")
     streams.stream_region_volume(spark, folder, run_dir=f"{run}/vol")
-    streams.incremental_user_profiles(spark, folder, run_dir=f"{run}/prof")
+    early = streams.incremental_user_profiles(spark, folder, run_dir=f"{run}/prof")
+    from bidscope.operators.profiles import user_profiles
+    from bidscope.plans import inputs
+
+    so_far = user_profiles(spark.read.parquet(f"{folder}/bid_events-a.parquet"),
+                           inputs.dict_tags(spark, tables_mid), inputs.stop(spark, tables_mid))
+    assert_same_bag(spark_bag(early), spark_bag(so_far), "profiles after the first file")
     # A restart after new input processes only the new file.
     second.write.parquet(f"{folder}/bid_events-b.parquet")
     tags = streams.stream_event_tags(spark, folder, run_dir=f"{run}/tags")
