@@ -6,7 +6,6 @@ import json
 import os
 from collections import Counter, defaultdict
 
-import pyspark.sql.functions as F
 
 from bidscope.operators import store as S
 from bidscope.plans import profiles as profile_plans
