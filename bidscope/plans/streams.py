@@ -30,7 +30,7 @@ def stream_region_volume(spark: SparkSession, tables_dir: str, run_dir: str | No
     run = run_dir or new_run_dir(spark, "stream-region-volume")
     report = SR.region_volume_stream(_log_stream(spark, tables_dir, max_files_per_trigger))
     SR.start_report_stream(report, f"{run}/result", f"{run}/checkpoint", available_now=True).awaitTermination()
-    return SR.read_current_report(spark, f"{run}/result")
+    return SR.read_current_report(spark, f"{run}/result", report.schema)
 
 
 def stream_region_kpi(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -39,7 +39,7 @@ def stream_region_kpi(spark: SparkSession, tables_dir: str, run_dir: str | None
     run = run_dir or new_run_dir(spark, "stream-region-kpi")
     report = SR.region_kpi_stream(_log_stream(spark, tables_dir, max_files_per_trigger))
     SR.start_report_stream(report, f"{run}/result", f"{run}/checkpoint", available_now=True).awaitTermination()
-    return SR.read_current_report(spark, f"{run}/result")
+    return SR.read_current_report(spark, f"{run}/result", report.schema)
 
 
 def stream_event_tags(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -50,7 +50,7 @@ def stream_event_tags(spark: SparkSession, tables_dir: str, run_dir: str | None
         _log_stream(spark, tables_dir, max_files_per_trigger),
         inputs.dict_tags(spark, tables_dir), inputs.stop(spark, tables_dir),
         f"{run}/tags", f"{run}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{run}/tags")
+    return spark.read.schema(ST.TAG_SCHEMA).parquet(f"{run}/tags")
 
 
 def incremental_user_profiles(spark: SparkSession, tables_dir: str, run_dir: str | None = None,

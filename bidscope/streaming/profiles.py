@@ -113,11 +113,17 @@ def start_profile_stream(
     return writer.start()
 
 
+PROFILE_SCHEMA = "profile_id string, tag string, weight bigint"
+
+
 def read_current_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Profiles of the newest completed version.
+    """Profiles of the newest completed version (empty before the first batch).
 
     Each completed batch appends its id to ``<state_dir>/versions`` after
     its state is written, so the newest id there names a complete version.
     """
-    newest = spark.read.parquet(f"{state_dir}/versions").agg(F.max("batch_id")).first()[0]
+    versions = _read_or_none(spark, f"{state_dir}/versions")
+    if versions is None:
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    newest = versions.agg(F.max("batch_id")).first()[0]
     return spark.read.parquet(f"{_version(state_dir, newest)}/profiles")

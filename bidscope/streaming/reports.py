@@ -10,6 +10,7 @@ other: there is no watermark, because nothing is dropped for its date.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,9 +40,18 @@ def start_report_stream(
     return writer.start()
 
 
-def read_current_report(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The newest complete report published under ``result_dir``."""
-    published = spark.read.parquet(result_dir)
+def read_current_report(spark: SparkSession, result_dir: str, schema=None) -> DataFrame:
+    """The newest complete report published under ``result_dir``.
+
+    Before the first batch has been published the report is empty; pass the
+    report's ``schema`` to get an empty table with its columns then.
+    """
+    try:
+        published = spark.read.parquet(result_dir)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     newest = published.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
     return published.join(newest, BATCH_COLUMN, "left_semi").drop(BATCH_COLUMN)
 

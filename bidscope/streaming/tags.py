@@ -12,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bidscope.operators.tags import event_tags
 
+# Columns of the appended tag rows.
+TAG_SCHEMA = "sessionid string, tag string, weight bigint"
+
 
 def start_event_tag_stream(
     events: DataFrame, dictionary: DataFrame, stop: DataFrame, out_dir: str, checkpoint_dir: str,

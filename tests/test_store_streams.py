@@ -167,3 +167,19 @@ def test_shortest_double_text():
              (float("inf"), "Infinity"), (-0.0, "-0.0"), (1e23, "1.0E23"), (100.0, "100.0")]
     for v, want in cases:
         assert shortest_double_text(v) == want
+
+
+def test_streams_without_input_give_empty_results(spark, tables_mid, scratch):
+    folder = f"{scratch}/tables"
+    os.makedirs(f"{folder}/bid_events-empty.parquet")
+    for t in ["app_dict_lines", "stopword_lines"]:
+        spark.read.parquet(f"{tables_mid}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    run = f"{scratch}/run"
+    vol = streams.stream_region_volume(spark, folder, run_dir=f"{run}/vol")
+    assert vol.columns == ["ct", "provincename", "cityname"] and vol.count() == 0
+    kpi = streams.stream_region_kpi(spark, folder, run_dir=f"{run}/kpi")
+    assert kpi.count() == 0
+    tags = streams.stream_event_tags(spark, folder, run_dir=f"{run}/tags")
+    assert tags.columns == ["sessionid", "tag", "weight"] and tags.count() == 0
+    prof = streams.incremental_user_profiles(spark, folder, run_dir=f"{run}/prof")
+    assert prof.columns == ["profile_id", "tag", "weight"] and prof.count() == 0
