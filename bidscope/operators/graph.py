@@ -2,7 +2,8 @@
 
 Components use the alternating large-star / small-star rounds of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014), written as
-DataFrame aggregations and joins.  Edges are kept as ``(src, dst)`` with
+DataFrame aggregations and joins, after peeling off vertices with a single
+neighbour (most ids of an id graph), which are labelled after the rounds.  Edges are kept as ``(src, dst)`` with
 ``src > dst``.  Each round's edges are checkpointed to the session's
 checkpoint directory, so the lineage stays one round deep and a lost
 executor recomputes at most one round.  The loop ends when the edges form a
@@ -24,6 +25,11 @@ from bidscope.operators.identity import with_ids
 # Round limit; the algorithm needs O(log^2 n) rounds, far below this.
 MAX_ROUNDS = 64
 
+# Peeling leaves costs a few one-off shuffles and pays back through smaller
+# rounds; below this many distinct edges the fixed cost of those extra
+# stages outweighs what the rounds save.
+PEEL_MIN_EDGES = 1_000_000
+
 
 class ComponentsDidNotConverge(RuntimeError):
     """Raised instead of returning a partial labelling."""
@@ -106,17 +112,31 @@ def _require_checkpoint_dir(edges: DataFrame) -> None:
             "to a folder every executor can reach")
 
 
-def connected_components(
-    edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
-    """Label every vertex with the smallest vertex reachable from it.
+def _peel_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split off vertices with a single neighbour that itself has several.
 
-    ``edges`` has string columns ``src`` and ``dst`` (direction, self-loops
-    and repeats do not matter); ``vertices`` (column ``id``) adds isolated
-    vertices.  Returns ``(id, component)``.
+    Returns ``(leaves, core)``: ``leaves`` is ``(leaf, anchor)`` and ``core``
+    the edges between the remaining vertices.  In an id graph most ids are
+    seen only next to one other id, so the rounds then move a fraction of
+    the edges.  Degree and neighbour come from one partial aggregation.
     """
-    _require_checkpoint_dir(edges)
-    e = _canonical(edges)
+    ends = edges.select(F.col("src").alias("v"), F.col("dst").alias("n")).unionByName(
+        edges.select(F.col("dst").alias("v"), F.col("src").alias("n")))
+    info = ends.groupBy("v").agg(F.count(F.lit(1)).alias("deg"), F.min("n").alias("n"))
+    single = info.where(F.col("deg") == 1).select(F.col("v").alias("leaf"), F.col("n").alias("anchor"))
+    anchors = info.where(F.col("deg") > 1).select(F.col("v").alias("anchor"))
+    leaves = single.join(anchors, "anchor", "left_semi").checkpoint()
+    core = (
+        edges.join(leaves.select(F.col("leaf").alias("src")), "src", "left_anti")
+        .join(leaves.select(F.col("leaf").alias("dst")), "dst", "left_anti")
+        .select("src", "dst")
+    )
+    return leaves, core
+
+
+def _star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Labels ``(id, component)`` of every vertex on ``edges`` (canonical)."""
+    e = edges
     for _ in range(max_rounds):
         # Each star step reads its input twice (edges and per-vertex minima),
         # so both read a checkpoint instead of recomputing the step before.
@@ -128,13 +148,53 @@ def connected_components(
         raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
     children = e.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     roots = e.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
-    labels = children.unionByName(roots)
+    return children.unionByName(roots)
+
+
+def connected_components(
+    edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = MAX_ROUNDS,
+    peel_min_edges: int = PEEL_MIN_EDGES,
+) -> DataFrame:
+    """Label every vertex with the smallest vertex reachable from it.
+
+    ``edges`` has string columns ``src`` and ``dst`` (direction, self-loops
+    and repeats do not matter); ``vertices`` (column ``id``) adds isolated
+    vertices.  Returns ``(id, component)``.
+
+    On graphs of at least ``peel_min_edges`` distinct edges, leaves are
+    peeled first and the star rounds run on the rest; a leaf then takes its
+    anchor's component, and a component's label becomes the smaller of its
+    core label and its smallest leaf.
+    """
+    _require_checkpoint_dir(edges)
+    e = _canonical(edges).checkpoint()
+    if e.limit(peel_min_edges).count() < peel_min_edges:
+        labels = _star_rounds(e, max_rounds)
+        return _with_isolated(labels, vertices)
+    leaves, core = _peel_leaves(e)
+    core_labels = _star_rounds(core, max_rounds)
+    # An anchor whose neighbours were all peeled is a component of its own.
+    own = leaves.select(F.col("anchor").alias("id"), F.col("anchor").alias("component"))
+    core_all = core_labels.unionByName(own).groupBy("id").agg(F.min("component").alias("component"))
+    attached = leaves.join(core_all, leaves["anchor"] == core_all["id"], "inner").select(
+        F.col("leaf").alias("id"), "component")
+    smallest_leaf = attached.groupBy("component").agg(F.min("id").alias("_leaf"))
+    labels = (
+        core_all.unionByName(attached)
+        .join(smallest_leaf, "component", "left")
+        .select("id", F.least(F.col("component"), F.coalesce(F.col("_leaf"), F.col("component")))
+                .alias("component"))
+    )
+    return _with_isolated(labels, vertices)
+
+
+def _with_isolated(labels: DataFrame, vertices: DataFrame | None) -> DataFrame:
     if vertices is None:
         return labels
     # A vertex without edges is its own component; every other vertex's
     # label is smaller than itself, so the minimum picks it.
-    own = vertices.select("id", F.col("id").alias("component"))
-    return labels.unionByName(own).groupBy("id").agg(F.min("component").alias("component"))
+    own_vertices = vertices.select("id", F.col("id").alias("component"))
+    return labels.unionByName(own_vertices).groupBy("id").agg(F.min("component").alias("component"))
 
 
 def identity_components(log: DataFrame) -> DataFrame:

@@ -39,19 +39,21 @@ def _edges_df(spark, pairs):
     return spark.createDataFrame(pairs, "src string, dst string")
 
 
-def test_known_graph(spark):
+@pytest.mark.parametrize("peel", [0, 10**9])
+def test_known_graph(spark, peel):
     # Invented vertex names for a graph of twelve vertices in two components.
     edges = [("1", "133"), ("2", "133"), ("6", "133"), ("9", "133"),
              ("6", "138"), ("16", "138"), ("21", "138"), ("44", "138"),
              ("5", "158"), ("7", "158")]
-    got = {r.id: r.component for r in connected_components(_edges_df(spark, edges)).collect()}
+    got = {r.id: r.component for r in connected_components(_edges_df(spark, edges), peel_min_edges=peel).collect()}
     assert got == union_find_labels(edges, [])
     assert {got[v] for v in ["1", "2", "6", "9", "16", "21", "44", "133", "138"]} == {"1"}
     assert {got[v] for v in ["5", "7", "158"]} == {"158"} == {min(["5", "7", "158"])}
 
 
-@pytest.mark.parametrize("shape", ["chain", "star", "loop_and_isolated", "empty", "ladder"])
-def test_shapes(spark, shape):
+@pytest.mark.parametrize("peel", [0, 10**9])
+@pytest.mark.parametrize("shape", ["chain", "star", "loop_and_isolated", "empty", "ladder", "pairs_and_stars"])
+def test_shapes(spark, shape, peel):
     if shape == "chain":
         edges = [(f"v{i:04d}", f"v{i + 1:04d}") for i in range(200)][::-1]
         vertices = []
@@ -61,6 +63,11 @@ def test_shapes(spark, shape):
     elif shape == "loop_and_isolated":
         edges = [("a", "a"), ("b", "c"), ("c", "b"), ("b", "c")]
         vertices = ["z", "a"]
+    elif shape == "pairs_and_stars":
+        # Leaf pairs, a star whose centre is larger than its leaves, and a
+        # chain whose smallest vertex is a leaf.
+        edges = [("p1", "p2"), ("q9", "q1"), ("z", "a1"), ("z", "a2"), ("z", "b"), ("b", "c"), ("c", "0")]
+        vertices = []
     elif shape == "ladder":
         edges = [(f"x{i}", f"y{i}") for i in range(50)] + [(f"y{i}", f"x{i + 1}") for i in range(49)]
         vertices = []
@@ -69,7 +76,8 @@ def test_shapes(spark, shape):
     vdf = spark.createDataFrame([(v,) for v in vertices], "id string")
     all_v = vertices + [v for e in edges for v in e]
     vdf = spark.createDataFrame([(v,) for v in all_v], "id string")
-    got = {r.id: r.component for r in connected_components(_edges_df(spark, edges), vdf).collect()}
+    got = {r.id: r.component
+           for r in connected_components(_edges_df(spark, edges), vdf, peel_min_edges=peel).collect()}
     assert got == union_find_labels(edges, all_v)
 
 
@@ -89,6 +97,10 @@ def test_components_and_profiles_match_brute_force(spark, request, which):
 
     got = {r.id: r.component for r in plans.identity_components(spark, tables_dir).collect()}
     assert got == labels
+    edf = spark.createDataFrame(edges, "src string, dst string")
+    vdf = spark.createDataFrame([(v,) for v in vertices], "id string")
+    peeled = {r.id: r.component for r in connected_components(edf, vdf, peel_min_edges=0).collect()}
+    assert peeled == labels
 
     members = {r.component: (list(r.members), r.size) for r in plans.component_members(spark, tables_dir).collect()}
     expected_members = defaultdict(list)
