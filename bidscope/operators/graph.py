@@ -130,6 +130,7 @@ def _peel_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         edges.join(leaves.select(F.col("leaf").alias("src")), "src", "left_anti")
         .join(leaves.select(F.col("leaf").alias("dst")), "dst", "left_anti")
         .select("src", "dst")
+        .checkpoint()
     )
     return leaves, core
 
