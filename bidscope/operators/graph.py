@@ -2,10 +2,11 @@
 
 Components use the alternating large-star / small-star rounds of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014), written as
-DataFrame aggregations and joins, after peeling off vertices with a single
-neighbour (most ids of an id graph), which are labelled after the rounds.  Edges are kept as ``(src, dst)`` with
-``src > dst``.  Each round's edges are checkpointed to the session's
-checkpoint directory, so the lineage stays one round deep and a lost
+DataFrame aggregations and joins.  Ids are numbered once, so the rounds move
+longs, not texts.  Vertices with a single neighbour (most ids of an id graph)
+are peeled off first and labelled after the rounds.  Edges are kept as
+``(src, dst)`` with ``src > dst``.  Each round's edges are checkpointed to the
+session's checkpoint directory, so the lineage stays one round deep and a lost
 executor recomputes at most one round.  The loop ends when the edges form a
 star forest: every vertex has at most one parent and no parent has a
 parent.  Each star's centre is then the smallest id of its component.
@@ -22,18 +23,6 @@ from pyspark.sql import functions as F
 
 from bidscope.operators.identity import with_ids
 
-# Round limit; the algorithm needs O(log^2 n) rounds, far below this.
-MAX_ROUNDS = 64
-
-# Peeling leaves costs a few one-off shuffles and pays back through smaller
-# rounds; below this many distinct edges the fixed cost of those extra
-# stages outweighs what the rounds save.
-PEEL_MIN_EDGES = 1_000_000
-
-
-class ComponentsDidNotConverge(RuntimeError):
-    """Raised instead of returning a partial labelling."""
-
 
 def identity_vertices(log: DataFrame) -> DataFrame:
     """Every distinct id of identified events: ``(id)``."""
@@ -88,7 +77,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _violations(edges: DataFrame) -> int:
     """Number of vertices that break the star-forest shape."""
     as_child = edges.select(F.col("src").alias("v"), F.col("dst").alias("p"), F.lit(1).alias("c"))
-    as_parent = edges.select(F.col("dst").alias("v"), F.lit(None).cast("string").alias("p"),
+    as_parent = edges.select(F.col("dst").alias("v"), F.lit(None).cast("long").alias("p"),
                              F.lit(0).alias("c"))
     per_vertex = as_child.unionByName(as_parent).groupBy("v").agg(
         (F.min("p") != F.max("p")).alias("many_parents"),
@@ -135,67 +124,61 @@ def _peel_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return leaves, core
 
 
-def _star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
+def _star_rounds(edges: DataFrame) -> DataFrame:
     """Labels ``(id, component)`` of every vertex on ``edges`` (canonical)."""
     e = edges
-    for _ in range(max_rounds):
+    while _violations(e):
         # Each star step reads its input twice (edges and per-vertex minima),
         # so both read a checkpoint instead of recomputing the step before.
         e = _large_star(e).checkpoint()
         e = _small_star(e).checkpoint()
-        if _violations(e) == 0:
-            break
-    else:
-        raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
     children = e.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     roots = e.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
     return children.unionByName(roots)
 
 
-def connected_components(
-    edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = MAX_ROUNDS,
-    peel_min_edges: int = PEEL_MIN_EDGES,
-) -> DataFrame:
-    """Label every vertex with the smallest vertex reachable from it.
-
-    ``edges`` has string columns ``src`` and ``dst`` (direction, self-loops
-    and repeats do not matter); ``vertices`` (column ``id``) adds isolated
-    vertices.  Returns ``(id, component)``.
+def numbered_components(edges: DataFrame) -> DataFrame:
+    """Label every vertex of ``(src, dst)``, both long, with the smallest reachable one.
 
-    On graphs of at least ``peel_min_edges`` distinct edges, leaves are
-    peeled first and the star rounds run on the rest; a leaf then takes its
-    anchor's component, and a component's label becomes the smaller of its
+    Direction, self-loops and repeats do not matter.  Returns ``(id,
+    component)`` for the vertices that have an edge to another.  A leaf takes
+    its anchor's component, and a component's label becomes the smaller of its
     core label and its smallest leaf.
     """
     _require_checkpoint_dir(edges)
-    e = _canonical(edges).checkpoint()
-    if e.limit(peel_min_edges).count() < peel_min_edges:
-        labels = _star_rounds(e, max_rounds)
-        return _with_isolated(labels, vertices)
-    leaves, core = _peel_leaves(e)
-    core_labels = _star_rounds(core, max_rounds)
+    leaves, core = _peel_leaves(_canonical(edges).checkpoint())
     # An anchor whose neighbours were all peeled is a component of its own.
     own = leaves.select(F.col("anchor").alias("id"), F.col("anchor").alias("component"))
-    core_all = core_labels.unionByName(own).groupBy("id").agg(F.min("component").alias("component"))
-    attached = leaves.join(core_all, leaves["anchor"] == core_all["id"], "inner").select(
+    anchored = _star_rounds(core).unionByName(own).groupBy("id").agg(F.min("component").alias("component"))
+    attached = leaves.join(anchored, leaves["anchor"] == anchored["id"], "inner").select(
         F.col("leaf").alias("id"), "component")
     smallest_leaf = attached.groupBy("component").agg(F.min("id").alias("_leaf"))
-    labels = (
-        core_all.unionByName(attached)
+    return (
+        anchored.unionByName(attached)
         .join(smallest_leaf, "component", "left")
-        .select("id", F.least(F.col("component"), F.coalesce(F.col("_leaf"), F.col("component")))
-                .alias("component"))
+        .select("id", F.least("component", F.coalesce("_leaf", "component")).alias("component"))
     )
-    return _with_isolated(labels, vertices)
 
 
-def _with_isolated(labels: DataFrame, vertices: DataFrame | None) -> DataFrame:
-    if vertices is None:
-        return labels
-    # A vertex without edges is its own component; every other vertex's
-    # label is smaller than itself, so the minimum picks it.
-    own_vertices = vertices.select("id", F.col("id").alias("component"))
-    return labels.unionByName(own_vertices).groupBy("id").agg(F.min("component").alias("component"))
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+    """Label every vertex with the smallest vertex reachable from it.
+
+    ``edges`` has text columns ``src`` and ``dst`` (direction, self-loops and
+    repeats do not matter); ``vertices`` (column ``id``) adds isolated
+    vertices.  Returns ``(id, component)``.
+    """
+    _require_checkpoint_dir(edges)
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    names = ends if vertices is None else ends.unionByName(vertices.select("id"))
+    # The checkpoint fixes the numbers, which a recomputation could deal anew.
+    names = names.distinct().select("id", F.monotonically_increasing_id().alias("n")).checkpoint()
+    src, dst = (names.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n")) for c in ("src", "dst"))
+    numbered = edges.where("src != dst").join(src, "src").join(dst, "dst").select(
+        F.col("src_n").alias("src"), F.col("dst_n").alias("dst"))
+    labels = numbered_components(numbered).withColumnRenamed("id", "n")
+    labelled = names.join(labels, "n", "left").select("id", F.coalesce("component", "n").alias("_c"))
+    smallest = labelled.groupBy("_c").agg(F.min("id").alias("component"))
+    return labelled.join(smallest, "_c").select("id", "component")
 
 
 def identity_components(log: DataFrame) -> DataFrame:

@@ -39,21 +39,14 @@ def _edges_df(spark, pairs):
     return spark.createDataFrame(pairs, "src string, dst string")
 
 
-@pytest.mark.parametrize("peel", [0, 10**9])
-def test_known_graph(spark, peel):
-    # Invented vertex names for a graph of twelve vertices in two components.
-    edges = [("1", "133"), ("2", "133"), ("6", "133"), ("9", "133"),
-             ("6", "138"), ("16", "138"), ("21", "138"), ("44", "138"),
-             ("5", "158"), ("7", "158")]
-    got = {r.id: r.component for r in connected_components(_edges_df(spark, edges), peel_min_edges=peel).collect()}
-    assert got == union_find_labels(edges, [])
-    assert {got[v] for v in ["1", "2", "6", "9", "16", "21", "44", "133", "138"]} == {"1"}
-    assert {got[v] for v in ["5", "7", "158"]} == {"158"} == {min(["5", "7", "158"])}
-
-
-@pytest.mark.parametrize("peel", [0, 10**9])
+def test_known_graph(spark):
+    edges = [("dog", "cat"), ("dog", "emu"), ("emu", "cat"), ("fox", "emu"), ("yak", "pig"), ("ox", "pig")]
+    got = {r.id: r.component for r in connected_components(_edges_df(spark, edges)).collect()}
+    assert got == {"cat": "cat", "dog": "cat", "emu": "cat", "fox": "cat", "ox": "ox", "pig": "ox", "yak": "ox"}
+
+
 @pytest.mark.parametrize("shape", ["chain", "star", "loop_and_isolated", "empty", "ladder", "pairs_and_stars"])
-def test_shapes(spark, shape, peel):
+def test_shapes(spark, shape):
     if shape == "chain":
         edges = [(f"v{i:04d}", f"v{i + 1:04d}") for i in range(200)][::-1]
         vertices = []
@@ -77,7 +70,7 @@ def test_shapes(spark, shape, peel):
     all_v = vertices + [v for e in edges for v in e]
     vdf = spark.createDataFrame([(v,) for v in all_v], "id string")
     got = {r.id: r.component
-           for r in connected_components(_edges_df(spark, edges), vdf, peel_min_edges=peel).collect()}
+           for r in connected_components(_edges_df(spark, edges), vdf).collect()}
     assert got == union_find_labels(edges, all_v)
 
 
@@ -97,10 +90,6 @@ def test_components_and_profiles_match_brute_force(spark, request, which):
 
     got = {r.id: r.component for r in plans.identity_components(spark, tables_dir).collect()}
     assert got == labels
-    edf = spark.createDataFrame(edges, "src string, dst string")
-    vdf = spark.createDataFrame([(v,) for v in vertices], "id string")
-    peeled = {r.id: r.component for r in connected_components(edf, vdf, peel_min_edges=0).collect()}
-    assert peeled == labels
 
     members = {r.component: (list(r.members), r.size) for r in plans.component_members(spark, tables_dir).collect()}
     expected_members = defaultdict(list)

@@ -65,18 +65,17 @@ def test_device_codes(spark):
     assert [t for _, t, _ in _tags(TG.device_tags(log))] == ["D00010004", "D00020003", "D00030004"]
 
 
-def test_event_tags_of_the_sample_event(spark):
-    # A made-up event with two hashed-looking ids and one tag of every kind.
-    dictionary = spark.createDataFrame([], "appid string, name string")
-    stop = spark.createDataFrame([], "word string")
+def test_event_tags_of_one_event(spark):
+    dictionary = spark.createDataFrame([("app7", "Weather")], "appid string, name string")
+    stop = spark.createDataFrame([("sale",)], "word string")
     log = _log(spark, [{
-        "sessionid": "e", "androidid": "aod1", "imeimd5": "imm1", "adspacetype": 12,
-        "adspacetypename": "pre-roll", "adplatformproviderid": 100018, "appname": "Player",
-        "client": 1, "networkmannerid": 3, "ispname": "other", "provincename": "P", "cityname": "C",
+        "sessionid": "e", "mac": "m-5", "idfasha1": "f-9", "adspacetype": 3, "adspacetypename": "banner",
+        "adplatformproviderid": 77, "appname": "", "appid": "app7", "client": 2, "networkmannerid": 1,
+        "ispname": "移动", "provincename": "North", "cityname": "Harbour", "keywords": "sale|running",
     }])
     got = {(t, w) for _, t, w in _tags(TG.event_tags(log, dictionary, stop))}
-    assert got == {("AOD:aod1", 0), ("IMM:imm1", 0), ("LC12", 1), ("LNpre-roll", 1), ("CN100018", 1),
-                   ("APPPlayer", 1), ("D00010001", 1), ("D00020003", 1), ("D00030004", 1), ("P", 1), ("C", 1)}
+    assert got == {("MC:m-5", 0), ("IDS:f-9", 0), ("LC03", 1), ("LNbanner", 1), ("CN77", 1), ("Weather", 1),
+                   ("D00010002", 1), ("D00020001", 1), ("D00030001", 1), ("North", 1), ("Harbour", 1), ("Krunning", 1)}
 
 
 def test_unidentified_and_blank_id_events(spark):
