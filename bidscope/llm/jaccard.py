@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidscope.llm import textbytes as tb
-from bidscope.llm.native import documents, saved
+from bidscope.llm.native import documents, saved, small_side
 from bidscope.operators.graph import numbered_components
 
 WIDTH = 5
@@ -36,7 +36,6 @@ FREQUENT = 1 << 20
 COUNTED_AT_ONCE = 1 << 22
 LAST = np.uint64(1 << 63)  # set on frequent shingles, so that they sort last
 BLOCK = math.log(1.1)
-BROADCAST_ROWS = 1 << 21
 
 
 def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,11 +115,6 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
              pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "digest", "prefix"])
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """Broadcast rows of a few longs if there are few enough; otherwise Spark shuffles."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def _needed(a: Column, b: Column, percent: int) -> Column:
     """Shingles that sets of these sizes must share."""
     return F.ceil(percent * (a + b) / (100 + percent))
@@ -161,7 +155,7 @@ def count_shared(docs: DataFrame, pairs: DataFrame, width: int, frequent) -> Dat
     own = pairs.select(F.col("a").alias("doc_id"), F.col("a").alias("pivot"))
     tasks = pairs.select(F.col("b").alias("doc_id"), F.col("a").alias("pivot")).unionByName(own).groupBy("doc_id").agg(
         F.collect_set("pivot").alias("pivots"))
-    sets = docs.select("doc_id", "text").join(_small(tasks), "doc_id").mapInArrow(
+    sets = docs.select("doc_id", "text").join(small_side(tasks), "doc_id").mapInArrow(
         lambda b: _with_sets(b, width, frequent.value), "pivot long, doc long, shingles binary")
     ordered = sets.withColumn("_other", F.col("doc") != F.col("pivot")).repartition("pivot").sortWithinPartitions(
         "pivot", "_other")
@@ -253,7 +247,7 @@ def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     equal = saved(sets.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")))
     copies = sets.select("doc_id", "digest", "n").join(equal.where("copies > 1"), ["digest", "n"]).where("doc_id != first")
     entries = (
-        sets.join(_small(copies.select("doc_id").distinct()), "doc_id", "left_anti")
+        sets.join(small_side(copies.select("doc_id").distinct()), "doc_id", "left_anti")
         .select(F.col("doc_id").alias("doc"), "n", F.posexplode("prefix").alias("at", "shingle"))
         .withColumn("_held", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("_held > 1").drop("_held")
     )

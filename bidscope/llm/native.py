@@ -44,3 +44,11 @@ def saved(frame: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table of documents in ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
+
+
+BROADCAST_ROWS = 1 << 21
+
+
+def small_side(ids: DataFrame) -> DataFrame:
+    """Broadcast rows of a few numbers if there are few enough; otherwise leave the join to Spark."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
