@@ -120,6 +120,11 @@ def _needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / (100 + percent))
 
 
+def _unread(n: Column, percent: int) -> Column:
+    """Shingles of a set that are not among its first, which the index lists hold."""
+    return F.ceil(percent * n / 100) - 1
+
+
 def _with_sets(batches: Iterator[pa.RecordBatch], width: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in tb.slices(batches, "text"):
         rows = [(pivot, doc, found.tobytes()) for pivots, doc, found in zip(
@@ -166,6 +171,15 @@ def _linked(percent: int) -> Column:
     return F.col("shared") >= _needed(F.col("n_a"), F.col("n_b"), percent)
 
 
+def _may_link(low_a: str, low_b: str, high_a: str, high_b: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar if ``count`` of their first shingles are common.
+
+    One of the two has all its other common shingles among its unread ones.
+    """
+    unread = F.greatest(_unread(F.col(high_a), percent), _unread(F.col(high_b), percent))
+    return F.col("count") + unread >= _needed(F.col(low_a), F.col(low_b), percent)
+
+
 def similar_sets(docs: DataFrame, entries: DataFrame, width: int, percent: int, frequent) -> DataFrame:
     """Links ``(src, dst)`` that connect all similar sets.
 
@@ -174,36 +188,40 @@ def similar_sets(docs: DataFrame, entries: DataFrame, width: int, percent: int,
     links leads from one to the other.
     """
     # Every set is compared with the list head that it meets most often.
-    head = F.min(F.struct("doc", "n", "at")).over(Window.partitionBy("shingle"))
-    rest = F.least(F.col("n") - F.col("at"), F.col("h.n") - F.col("h.at"))
+    head = F.min(F.struct("doc", "n")).over(Window.partitionBy("shingle"))
     met = (
-        entries.withColumn("h", head)
-        .where((F.col("h.doc") != F.col("doc")) & (rest >= _needed(F.col("n"), F.col("h.n"), percent)))
-        .groupBy(F.col("h.doc").alias("a"), F.col("doc").alias("b")).count()
+        entries.withColumn("h", head).where(F.col("h.doc") != F.col("doc"))
+        .groupBy(F.col("h.doc").alias("a"), F.col("doc").alias("b"), F.col("h.n").alias("n_a"), F.col("n").alias("n_b"))
+        .count().where(_may_link("n_a", "n_b", "n_a", "n_b", percent))
     )
     best = met.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
     links = count_shared(docs, best, width, frequent).where(_linked(percent))
     # Sets that follow another are no heads themselves.
     follows = links.join(links.select(F.col("b").alias("a")), "a", "left_anti").select(
         F.col("b").alias("doc"), F.col("a").alias("head"), (F.col("n_b") - F.col("shared")).alias("own"))
-    members = saved(entries.join(follows, "doc", "left").select(
-        "shingle", "doc", "n", "at", F.coalesce("head", "doc").alias("head"), F.coalesce("own", F.lit(0)).alias("own")))
+    # A set can share what follows a shingle, and what stands in lists before it.
+    before = F.row_number().over(Window.partitionBy("doc").orderBy("at")) - 1
+    members = saved(entries.withColumn("reach", F.col("n") - F.col("at") + before).join(follows, "doc", "left").select(
+        "shingle", "doc", "n", "reach", F.coalesce("head", "doc").alias("head"), F.coalesce("own", F.lit(0)).alias("own")))
 
     # List entries of one head and size block merge.
     def block(size: Column) -> Column:
         return F.floor(F.log(size) / BLOCK)
 
     merged = members.groupBy("shingle", "head", block(F.col("n")).alias("block")).agg(
-        F.min("n").alias("n"), F.max(F.col("n") - F.col("at")).alias("rest"))
+        F.min("n").alias("n"), F.max("reach").alias("reach"))
     # The later a shingle stands in its set, the smaller its largest partner.
-    largest = F.greatest(F.col("n"), F.col("rest") * ((100 + percent) / percent) - F.col("n"))
+    largest = F.greatest(F.col("n"), F.col("reach") * ((100 + percent) / percent) - F.col("n"))
     seek = merged.select(
-        "shingle", F.col("head").alias("a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"),
+        "shingle", F.col("head").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"),
         F.explode(F.sequence(F.col("block"), F.greatest(F.col("block"), block(largest)))).alias("block"))
+    sizes = members.groupBy("head").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    of = [sizes.select(F.col("head").alias(k), F.col("low").alias(f"low_{k}"), F.col("high").alias(f"high_{k}")) for k in "ab"]
     met = (
         seek.join(merged, ["shingle", "block"])
-        .where((F.col("a") != F.col("head")) & (F.least("rest_a", "rest") >= _needed(F.col("n_a"), F.col("n"), percent)))
-        .select(F.least("a", "head").alias("a"), F.greatest("a", "head").alias("b")).distinct()
+        .where((F.col("a") != F.col("head")) & (F.least("reach_a", "reach") >= _needed(F.col("n_a"), F.col("n"), percent)))
+        .groupBy(F.least("a", "head").alias("a"), F.greatest("a", "head").alias("b")).count()
+        .join(of[0], "a").join(of[1], "b").where(_may_link("low_a", "low_b", "high_a", "high_b", percent)).select("a", "b")
     )
     heads = count_shared(docs, met, width, frequent)
     edges = [links.select("a", "b"), heads.where(_linked(percent)).select("a", "b")]
@@ -214,15 +232,14 @@ def similar_sets(docs: DataFrame, entries: DataFrame, width: int, percent: int,
     tag = [label.select(F.col("id").alias(k), F.col("component").alias(f"in_{k}")) for k in "ab"]
     apart = heads.where(~_linked(percent)).join(tag[0], "a", "left").join(tag[1], "b", "left").where(
         F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b", "shared")
-    left, right = (members.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("doc", "n", "at", "head", "own")])
+    left, right = (members.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("doc", "n", "reach", "head", "own")])
                    for k in "ab")
     doubt = (
         apart.join(left, F.col("a") == F.col("head_a")).join(right, (F.col("b") == F.col("head_b")) & (
             left["shingle"] == right["shingle"]))
         .where((F.col("own_a") + F.col("own_b") > 0)
                & (F.col("shared") + F.col("own_a") + F.col("own_b") >= _needed(F.col("n_a"), F.col("n_b"), percent))
-               & (F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-                  >= _needed(F.col("n_a"), F.col("n_b"), percent)))
+               & (F.least("reach_a", "reach_b") >= _needed(F.col("n_a"), F.col("n_b"), percent)))
         .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
     )
     edges.append(count_shared(docs, doubt, width, frequent).where(_linked(percent)).select("a", "b"))
