@@ -22,12 +22,6 @@ def is_blank(col: Column | str) -> Column:
     return ~not_blank(col)
 
 
-def not_empty(col: Column | str) -> Column:
-    """True when the string is neither null nor ''; white space counts as content."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c != F.lit(""), F.lit(False))
-
-
 def utf16_length(col: Column | str) -> Column:
     """Length in UTF-16 code units, so a character outside the BMP counts 2."""
     c = F.col(col) if isinstance(col, str) else col

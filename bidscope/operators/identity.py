@@ -8,10 +8,12 @@ never trimmed, case-folded or hashed, so raw and hashed forms stay apart.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.text import not_blank, not_empty, parse_double
+from bidscope.functions.text import not_blank, parse_double
 from bidscope.schema import ID_COLUMNS, ID_PREFIXES, PRIMARY_ID_PREFIXES
 
 # Inclusive coordinate boxes around the country: the loose one used to
@@ -21,11 +23,12 @@ TIGHT_BOX = (73.66, 135.05, 3.86, 53.55)
 
 
 def identified() -> Column:
-    """True when any id column is not '' (null does not count)."""
-    cond = F.lit(False)
-    for c in ID_COLUMNS:
-        cond = cond | not_empty(c)
-    return cond
+    """A filter for events with any id column that is not '' (null does not count).
+
+    Plain comparisons reach the Parquet scan.  They give null, not false, where
+    all ids are null or '', which a filter treats alike.
+    """
+    return reduce(Column.__or__, [F.col(c) != "" for c in ID_COLUMNS])
 
 
 def filter_identified(log: DataFrame) -> DataFrame:

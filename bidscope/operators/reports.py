@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.joins import broadcast_if_small
 from bidscope.schema import KPI_METRICS
 
 # Which requests count as raw requests: those that reached processing node 1
@@ -155,10 +154,9 @@ def kpi_by_channel(log: DataFrame) -> DataFrame:
 def join_app_dictionary(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Left join of the log to the report-mode dictionary on ``appid``.
 
-    An event whose id is on two dictionary lines appears twice.  The
-    dictionary is broadcast when its size is within the checked bound.
+    An event whose id is on two dictionary lines appears twice.
     """
-    d = broadcast_if_small(dictionary.select(F.col("appid").alias("_dict_appid"), "dict_name"))
+    d = dictionary.select(F.col("appid").alias("_dict_appid"), "dict_name")
     return log.join(d, log["appid"] == d["_dict_appid"], "left").drop("_dict_appid")
 
 
@@ -171,10 +169,16 @@ def kpi_by_app(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Funnel report per (appname, appid, dict_name), shown by app label.
 
     ``dictionary`` is the report-mode dictionary (repeats kept).  Labels may
-    repeat because the id and dictionary name are grouped but not shown.
+    repeat because the id and dictionary name are grouped but not shown.  The
+    log is summed per app before it meets the dictionary, so a hot app is one
+    row by then.
     """
-    joined = join_app_dictionary(log.select("appname", "appid", *KPI_INPUT_COLUMNS), dictionary)
-    report = kpi_report(joined, ["appname", "appid", "dict_name"])
+    counts = log.groupBy("appname", "appid").agg(*_counts(RAW_REACHED_NODE, False))
+    sums = [F.sum(c).alias(c) for c in counts.columns if c not in ("appname", "appid")]
+    report = (
+        join_app_dictionary(counts, dictionary).groupBy("appname", "appid", "dict_name").agg(*sums)
+        .select("appname", "dict_name", *_metrics(False))
+    )
     return report.select(app_label(F.col("appname"), F.col("dict_name")).alias("appname"), *KPI_METRICS)
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Qualifier under which a profile's tag text is stored.
 USER_TAGS = "userTags"
 
+_CELL = ["row_key", "qualifier", "value", "written_at"]
+
 
 def current_cells(cells: DataFrame) -> DataFrame:
     """The latest version of each ``(row_key, qualifier)``: value and written_at."""
@@ -33,42 +35,39 @@ def scan_profiles(cells: DataFrame, qualifier: str = USER_TAGS) -> DataFrame:
 
 
 def delete_profiles(cells: DataFrame, removals: DataFrame) -> DataFrame:
-    """Apply removal requests; returns the current view ``(row_key, qualifier, value, written_at)``.
+    """Apply removal requests; returns every version that is left.
 
     Each request removes the then-latest version of its exact
     ``(row_key, qualifier)``, so k requests remove the k latest versions and
-    the next older one becomes current.  The versions of one key and
-    qualifier are few, so ranking them in a window stays small per task.
+    the next older one becomes current.  Only cells with a request are ranked.
     """
     keys = ["row_key", "qualifier"]
     counts = removals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_removed"))
-    ranked = cells.join(counts, keys, "left").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("written_at").desc())))
-    survivor = F.col("_rank") == F.coalesce(F.col("_removed"), F.lit(0)) + 1
-    return ranked.where(survivor).select("row_key", "qualifier", "value", "written_at")
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("written_at").desc())
+    asked = cells.join(counts, keys).withColumn("_rank", F.row_number().over(newest_first))
+    left = asked.where(F.col("_rank") > F.col("_removed"))
+    return cells.join(counts, keys, "left_anti").select(*_CELL).unionByName(left.select(*_CELL))
 
 
 def upsert_profiles(cells: DataFrame, profile_text: DataFrame, written_at=None) -> DataFrame:
-    """Store each profile's text under ``userTags``; every other cell keeps its current value.
+    """Add each profile's text as the latest ``userTags`` version; returns every version.
 
-    ``profile_text`` has columns ``(profile_id, tags)``.  Keys without a new
-    profile keep their old value.  Returns the current view with
-    ``written_at`` (the new cells get ``written_at``, default now).
+    ``profile_text`` has columns ``(profile_id, tags)``.  A text that is
+    current already is not written again.  A new version gets ``written_at``
+    (default now), or a moment after the version before it if that is later.
     """
-    stamp = F.current_timestamp().cast("timestamp_ntz") if written_at is None else F.lit(written_at)
-    new = profile_text.select(
-        F.col("profile_id").alias("row_key"), F.lit(USER_TAGS).alias("qualifier"),
-        F.col("tags").alias("value"), stamp.cast("timestamp_ntz").alias("written_at"))
-    current = current_cells(cells)
-    kept = current.join(new.select("row_key", "qualifier"), ["row_key", "qualifier"], "left_anti")
-    return kept.unionByName(new)
+    stamp = F.current_timestamp() if written_at is None else F.lit(written_at)
+    new = profile_text.select(F.col("profile_id").alias("row_key"), F.lit(USER_TAGS).alias("qualifier"), "tags")
+    changed = new.join(current_cells(cells), ["row_key", "qualifier"], "left").where(~F.col("tags").eqNullSafe(F.col("value")))
+    after = F.col("written_at") + F.expr("INTERVAL 0.000001 SECOND")
+    return cells.select(*_CELL).unionByName(changed.select(
+        "row_key", "qualifier", F.col("tags").alias("value"),
+        F.greatest(stamp.cast("timestamp_ntz"), after).alias("written_at")))
 
 
 def refresh_profiles(cells: DataFrame, profile_text: DataFrame, written_at=None) -> DataFrame:
-    """Replace all ``userTags`` cells with a full recomputation; other cells keep their current value."""
-    stamp = F.current_timestamp().cast("timestamp_ntz") if written_at is None else F.lit(written_at)
-    new = profile_text.select(
-        F.col("profile_id").alias("row_key"), F.lit(USER_TAGS).alias("qualifier"),
-        F.col("tags").alias("value"), stamp.cast("timestamp_ntz").alias("written_at"))
-    others = current_cells(cells.where(F.col("qualifier") != F.lit(USER_TAGS)))
-    return others.unionByName(new)
+    """As :func:`upsert_profiles`, but keys without a new profile lose their ``userTags``."""
+    fresh = profile_text.select(F.col("profile_id").alias("row_key"))
+    others = cells.where(F.col("qualifier") != F.lit(USER_TAGS))
+    kept = cells.where(F.col("qualifier") == F.lit(USER_TAGS)).join(fresh, "row_key", "left_semi")
+    return upsert_profiles(others.select(*_CELL).unionByName(kept.select(*_CELL)), profile_text, written_at)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.geohash import with_geohash
-from bidscope.functions.joins import broadcast_if_small
 from bidscope.functions.text import not_blank, parse_double, utf16_length
 from bidscope.operators.identity import TIGHT_BOX, ids_column, identified, in_box
 from bidscope.schema import ID_COLUMNS
@@ -70,8 +69,16 @@ def keyword_pieces() -> Column:
 
 
 def _dict_side(dictionary: DataFrame) -> DataFrame:
-    return broadcast_if_small(dictionary.select(
-        F.col("appid").alias("_dict_appid"), F.col("name").alias("_dict_name")))
+    return dictionary.select(F.col("appid").alias("_dict_appid"), F.col("name").alias("_dict_name"))
+
+
+def _spread_key(key: Column, df: DataFrame) -> Column:
+    """``key``, or where it is null a text that differs from row to row.
+
+    Rows that need no lookup would otherwise meet in one task when the side
+    table is too large to broadcast.  No looked-up text holds a line break.
+    """
+    return F.coalesce(key, F.concat(F.lit("\n"), F.xxhash64(df["sessionid"]).cast("string")))
 
 
 def lookup_app_name(log: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -85,7 +92,8 @@ def lookup_app_name(log: DataFrame, dictionary: DataFrame) -> DataFrame:
 def _with_app_tag(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``_app_tag``: APP + logged name, else the dictionary name of the id, else the id."""
     d = _dict_side(dictionary)
-    joined = log.join(d, log["appid"] == d["_dict_appid"], "left")
+    unnamed = F.when(~not_blank("appname"), F.col("appid"))
+    joined = log.join(d, _spread_key(unnamed, log) == d["_dict_appid"], "left")
     tag = (
         F.when(not_blank("appname"), F.concat(F.lit("APP"), F.col("appname")))
         .when(not_blank("appid"),
@@ -127,8 +135,8 @@ def drop_stopwords(rows: DataFrame, stop: DataFrame, key: str = "word") -> DataF
 
     Repeated words stay repeated, unlike a set difference.
     """
-    s = broadcast_if_small(stop.select(F.col("word").alias("_stop")))
-    return rows.join(s, rows[key] == s["_stop"], "left_anti")
+    s = stop.select(F.col("word").alias("_stop"))
+    return rows.join(s, _spread_key(rows[key], rows) == s["_stop"], "left_anti")
 
 
 def keyword_tags(log: DataFrame, stop: DataFrame) -> DataFrame:
@@ -148,7 +156,7 @@ def business_tags(log: DataFrame, areas: DataFrame, box=TIGHT_BOX, key: str = "s
     """
     located = log.select(key, "long", "lat").where(in_box(F.col("long"), F.col("lat"), box))
     located = with_geohash(located, parse_double(F.col("long")), parse_double(F.col("lat")))
-    a = broadcast_if_small(areas.select(F.col("geohash").alias("_gh"), F.col("business")))
+    a = areas.select(F.col("geohash").alias("_gh"), F.col("business"))
     joined = located.join(a, located["geohash"] == a["_gh"], "inner")
     pieces = F.filter(F.split(F.col("business"), ";", -1), lambda p: p != "")
     return _explode_tags(joined, pieces, key)

@@ -8,17 +8,20 @@ from bidscope.operators import ingest as I
 from bidscope.plans import inputs
 from bidscope.plans.workspace import new_run_dir
 from bidscope.sinks.files import write_log, write_log_partitioned
-from bidscope.sources.tables import read_log, read_partitioned_log
+from bidscope.sources.tables import read_log, read_partitioned_log, read_raw_log
 
 
 def ingest_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-               partitioned: bool = False) -> DataFrame:
+               partitioned: bool = False, raw_path: str | None = None) -> DataFrame:
     """Typed log from the raw lines, written as Parquet and read back.
 
+    ``raw_path`` reads text files, bzip2 or plain, instead of the table of lines.
+
     ``partitioned`` writes a directory per province and city.
     """
     path = out_dir or new_run_dir(spark, "ingest")
-    log = I.ingest_log(inputs.raw_lines(spark, tables_dir))
+    lines = read_raw_log(spark, raw_path) if raw_path else inputs.raw_lines(spark, tables_dir)
+    log = I.ingest_log(lines)
     if partitioned:
         write_log_partitioned(log, path)
         return read_partitioned_log(spark, path)

@@ -95,7 +95,7 @@ def upsert_profiles(spark: SparkSession, tables_dir: str, store_dir: str | None
     profiles = _written_profiles(spark, tables_dir, run)
     store = S.upsert_profiles(inputs.cells(spark, tables_dir), P.format_profiles(profiles))
     path = write_snapshot(store, store_dir or f"{run}/store", (table_path(tables_dir, inputs.PROFILE_CELLS),))
-    return spark.read.parquet(path).select("row_key", "qualifier", "value")
+    return S.current_cells(spark.read.parquet(path)).select("row_key", "qualifier", "value")
 
 
 def profile_snapshot_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def profile_snapshot_refresh(spark: SparkSession, tables_dir: str, store_dir: st
     profiles = _written_profiles(spark, tables_dir, run)
     store = S.refresh_profiles(inputs.cells(spark, tables_dir), P.format_profiles(profiles))
     path = write_snapshot(store, store_dir or f"{run}/store", (table_path(tables_dir, inputs.PROFILE_CELLS),))
-    return spark.read.parquet(path).select("row_key", "qualifier", "value")
+    return S.current_cells(spark.read.parquet(path)).select("row_key", "qualifier", "value")
 
 
 def scan_profiles(spark: SparkSession, tables_dir: str, qualifier: str = S.USER_TAGS) -> DataFrame:
@@ -117,4 +117,4 @@ def delete_profiles(spark: SparkSession, tables_dir: str, store_dir: str | None
     run = new_run_dir(spark, "delete-profiles")
     store = S.delete_profiles(inputs.cells(spark, tables_dir), inputs.removals(spark, tables_dir))
     path = write_snapshot(store, store_dir or f"{run}/store", (table_path(tables_dir, inputs.PROFILE_CELLS),))
-    return spark.read.parquet(path).select("row_key", "qualifier", "value", "written_at")
+    return S.current_cells(spark.read.parquet(path))

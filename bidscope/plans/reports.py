@@ -52,29 +52,37 @@ def region_volume_report_append(
     return published
 
 
-def _maybe_jdbc(report: DataFrame, table: str, jdbc_url, jdbc_properties, append=False) -> None:
+def _written(report: DataFrame) -> DataFrame:
+    """The report computed once, for all that read it."""
+    path = new_run_dir(report.sparkSession, "report")
+    report.write.parquet(path)
+    return report.sparkSession.read.parquet(path)
+
+
+def _published(report: DataFrame, table: str, jdbc_url, jdbc_properties, append=False) -> DataFrame:
+    """The report, written to its database table first when there is one."""
     if jdbc_url:
+        report = _written(report)
         (append_jdbc if append else overwrite_jdbc)(report, jdbc_url, table, jdbc_properties)
+    return report
 
 
 def region_kpi_report(spark, tables_dir, jdbc_url=None, jdbc_properties=None) -> DataFrame:
     """Funnel report per province and city (table ``area_distribution``, replaced)."""
-    report = R.kpi_by_region(inputs.log(spark, tables_dir))
-    _maybe_jdbc(report, "area_distribution", jdbc_url, jdbc_properties)
-    return report
+    return _published(R.kpi_by_region(inputs.log(spark, tables_dir)), "area_distribution", jdbc_url, jdbc_properties)
 
 
 def region_kpi_report_strict(spark, tables_dir, jdbc_url=None, jdbc_properties=None) -> DataFrame:
     """Strict funnel report per province and city (appended to ``area_distribution``)."""
     report = R.kpi_by_region_strict(inputs.log(spark, tables_dir))
-    _maybe_jdbc(report, "area_distribution", jdbc_url, jdbc_properties, append=True)
-    return report
+    return _published(report, "area_distribution", jdbc_url, jdbc_properties, append=True)
 
 
 def terminal_kpi_reports(spark, tables_dir, jdbc_url=None, jdbc_properties=None) -> DataFrame:
     """Carrier, network, operating-system and device-type reports, each to its own table."""
     reports = R.terminal_kpi_reports(inputs.log(spark, tables_dir))
     if jdbc_url:
+        reports = _written(reports)
         for name in R.TERMINAL_REPORTS:
             one = reports.where(F.col("report") == name).drop("report").withColumnRenamed("label", name)
             overwrite_jdbc(one, jdbc_url, name, jdbc_properties)
@@ -85,35 +93,43 @@ def media_channel_reports(spark, tables_dir, jdbc_url=None, jdbc_properties=None
     """App report (through the dictionary) and channel report, each to its own table."""
     reports = R.media_channel_reports(inputs.log(spark, tables_dir), inputs.dict_report(spark, tables_dir))
     if jdbc_url:
+        reports = _written(reports)
         for report, table in (("appname", "appname"), ("channel", "adplatformproviderid")):
             one = reports.where(F.col("report") == report).drop("report").withColumnRenamed("label", table)
+            if report == "channel":
+                one = one.withColumn(table, F.col(table).cast("int"))
             overwrite_jdbc(one, jdbc_url, table, jdbc_properties)
     return reports
 
 
-def kpi_by_carrier(spark, tables_dir) -> DataFrame:
-    """Funnel report per carrier name."""
-    return R.kpi_by_carrier(inputs.log(spark, tables_dir))
+def kpi_by_carrier(spark, tables_dir, jdbc_url=None, jdbc_properties=None) -> DataFrame:
+    """Funnel report per carrier name (table ``ispname``, replaced)."""
+    report = R.kpi_by_carrier(inputs.log(spark, tables_dir))
+    return _published(report, "ispname", jdbc_url, jdbc_properties)
 
 
-def kpi_by_network(spark, tables_dir) -> DataFrame:
-    """Funnel report per network type name."""
-    return R.kpi_by_network(inputs.log(spark, tables_dir))
+def kpi_by_network(spark, tables_dir, jdbc_url=None, jdbc_properties=None) -> DataFrame:
+    """Funnel report per network type name (table ``networkmannername``, replaced)."""
+    report = R.kpi_by_network(inputs.log(spark, tables_dir))
+    return _published(report, "networkmannername", jdbc_url, jdbc_properties)
 
 
-def kpi_by_os(spark, tables_dir) -> DataFrame:
-    """Funnel report per client code, labelled by operating system."""
-    return R.kpi_by_os(inputs.log(spark, tables_dir))
+def kpi_by_os(spark, tables_dir, jdbc_url=None, jdbc_properties=None) -> DataFrame:
+    """Funnel report per client code, labelled by operating system (table ``client``, replaced)."""
+    report = R.kpi_by_os(inputs.log(spark, tables_dir))
+    return _published(report, "client", jdbc_url, jdbc_properties)
 
 
-def kpi_by_device_type(spark, tables_dir) -> DataFrame:
-    """Funnel report per device-type code, labelled by name."""
-    return R.kpi_by_device_type(inputs.log(spark, tables_dir))
+def kpi_by_device_type(spark, tables_dir, jdbc_url=None, jdbc_properties=None) -> DataFrame:
+    """Funnel report per device-type code, labelled by name (table ``devicetype``, replaced)."""
+    report = R.kpi_by_device_type(inputs.log(spark, tables_dir))
+    return _published(report, "devicetype", jdbc_url, jdbc_properties)
 
 
-def kpi_by_app(spark, tables_dir) -> DataFrame:
-    """Funnel report per app, named through the dictionary."""
-    return R.kpi_by_app(inputs.log(spark, tables_dir), inputs.dict_report(spark, tables_dir))
+def kpi_by_app(spark, tables_dir, jdbc_url=None, jdbc_properties=None) -> DataFrame:
+    """Funnel report per app, named through the dictionary (table ``appname``, replaced)."""
+    report = R.kpi_by_app(inputs.log(spark, tables_dir), inputs.dict_report(spark, tables_dir))
+    return _published(report, "appname", jdbc_url, jdbc_properties)
 
 
 def kpi_by_app_name(spark, tables_dir) -> DataFrame:
@@ -121,13 +137,16 @@ def kpi_by_app_name(spark, tables_dir) -> DataFrame:
     return R.kpi_by_app_name(inputs.log(spark, tables_dir))
 
 
-def kpi_by_channel(spark, tables_dir) -> DataFrame:
-    """Funnel report per ad channel."""
-    return R.kpi_by_channel(inputs.log(spark, tables_dir))
+def kpi_by_channel(spark, tables_dir, jdbc_url=None, jdbc_properties=None) -> DataFrame:
+    """Funnel report per ad channel (table ``adplatformproviderid``, replaced)."""
+    report = R.kpi_by_channel(inputs.log(spark, tables_dir))
+    return _published(report, "adplatformproviderid", jdbc_url, jdbc_properties)
 
 
 def write_tuples(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
     """Strict regional report as ``(v1,...)`` text lines in a new folder; returns the lines."""
     path = out_dir or new_run_dir(spark, "region-tuples")
-    write_text_lines(tuple_lines(R.kpi_by_region_strict(inputs.log(spark, tables_dir))), path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    # Returned from the computed lines: a name may hold a line break.
+    lines = _written(tuple_lines(R.kpi_by_region_strict(inputs.log(spark, tables_dir))))
+    write_text_lines(lines, path)
+    return lines

@@ -18,9 +18,9 @@ from bidscope.streaming.sources import read_log_stream
 
 
 def _log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    # The log table and any later file or folder named like it, e.g.
-    # bid_events-2026-03-09.parquet, arriving in the same folder.
-    pattern = f"{tables_dir.rstrip('/')}/{inputs.LOG}*.parquet"
+    # A stream takes a folder or a pattern, but no single file: this pattern
+    # matches the log table alone, whether it is a file or a folder of files.
+    pattern = f"{tables_dir.rstrip('/')}/{inputs.LOG}.parque[t]"
     return read_log_stream(spark, pattern, max_files_per_trigger)
 
 

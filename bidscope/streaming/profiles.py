@@ -36,13 +36,6 @@ def _version(state_dir: str, n: int) -> str:
     return f"{state_dir}/v={n}"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def update_profiles(
     batch: DataFrame, batch_id: int, dictionary: DataFrame, stop: DataFrame, state_dir: str
 ) -> None:
@@ -54,9 +47,10 @@ def update_profiles(
     """
     spark = batch.sparkSession
     prev = _version(state_dir, batch_id - 1)
-    prev_tags = _read_or_none(spark, f"{prev}/tags") if batch_id > 0 else None
-    prev_labels = _read_or_none(spark, f"{prev}/labels") if batch_id > 0 else None
-    prev_profiles = _read_or_none(spark, f"{prev}/profiles") if batch_id > 0 else None
+    # A later batch without the state before it fails here: starting anew
+    # would publish profiles that forget all earlier batches.
+    prev_tags, prev_labels, prev_profiles = (
+        spark.read.parquet(f"{prev}/{part}") if batch_id > 0 else None for part in ("tags", "labels", "profiles"))
 
     rows = identified_tag_rows(batch, dictionary, stop).where(F.col("first_id").isNotNull())
     batch_tags = rows.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
@@ -122,7 +116,10 @@ def read_current_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
     Each completed batch appends its id to ``<state_dir>/versions`` after
     its state is written, so the newest id there names a complete version.
     """
-    versions = _read_or_none(spark, f"{state_dir}/versions")
+    try:
+        versions = spark.read.parquet(f"{state_dir}/versions")
+    except AnalysisException:
+        versions = None
     if versions is None:
         return spark.createDataFrame([], PROFILE_SCHEMA)
     newest = versions.agg(F.max("batch_id")).first()[0]

@@ -21,7 +21,7 @@ def tree(text: str) -> str:
 
 
 def log_scans(text: str) -> list[str]:
-    return re.findall(r"Location: InMemoryFileIndex \[[^\]]*bid_events\.parquet\]\nReadSchema: (struct<[^\n]*>)", text)
+    return re.findall(r"Location: InMemoryFileIndex \[[^\]]*bid_events\.parquet\]\n(?:PushedFilters: [^\n]*\n)?ReadSchema: (struct<[^\n]*>)", text)
 
 
 def test_region_report_reads_only_its_columns_and_shuffles_once(spark, tables_small):
@@ -62,18 +62,6 @@ def test_coordinate_filters_reach_the_scan(spark, tables_small):
     assert "ReadSchema: struct<long:string,lat:string>" in scan
 
 
-def test_broadcast_only_under_the_row_bound(spark):
-    from bidscope.functions.joins import broadcast_if_small
-
-    big = spark.range(1000).selectExpr("cast(id as string) as k", "id as v")
-    side = spark.range(50).selectExpr("cast(id as string) as k", "id * 2 as w")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small_plan = plan_text(big.join(broadcast_if_small(side, max_rows=100), "k"))
-        large_plan = plan_text(big.join(broadcast_if_small(side, max_rows=10), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in tree(small_plan)
-    assert "BroadcastHashJoin" not in tree(large_plan)
-    assert big.join(broadcast_if_small(side, max_rows=10), "k").count() == 50
+def test_id_filter_reaches_the_scan(spark, tables_small):
+    text = plan_text(tagging.with_ids(spark, tables_small))
+    assert "PushedFilters: [Or(" in text

@@ -52,10 +52,53 @@ def test_upsert_twice_changes_nothing(spark):
     fresh = spark.createDataFrame([("k1", "b:2")], "profile_id string, tags string")
     once = S.upsert_profiles(cells, fresh, written_at=dt.datetime(2026, 2, 1))
     twice = S.upsert_profiles(once, fresh, written_at=dt.datetime(2026, 3, 1))
-    view = lambda df: sorted((r.row_key, r.qualifier, r.value) for r in df.collect())
+    view = lambda df: sorted((r.row_key, r.qualifier, r.value) for r in S.current_cells(df).collect())
     assert view(once) == view(twice) == [("k1", "lastSeen", "5"), ("k1", "userTags", "b:2"), ("k2", "userTags", "old")]
 
 
+def test_store_keeps_its_versions(spark):
+    import datetime as dt
+
+    day = lambda n: dt.datetime(2026, 1, n)
+    cells = spark.createDataFrame(
+        [("k", "userTags", f"v{n}", day(n)) for n in (1, 2, 3)] + [("other", "lastSeen", f"{n}", day(n)) for n in (1, 2)],
+        "row_key string, qualifier string, value string, written_at timestamp_ntz")
+    removal = lambda n: spark.createDataFrame(
+        [("k", "userTags", day(9))] * n, "row_key string, qualifier string, requested_at timestamp_ntz")
+    view = lambda df: sorted(tuple(r) for r in df.collect())
+    one_by_one = S.delete_profiles(S.delete_profiles(cells, removal(1)), removal(1))
+    assert view(one_by_one) == view(S.delete_profiles(cells, removal(2)))
+    assert [r[2] for r in view(one_by_one)] == ["v1", "1", "2"]
+    fresh = spark.createDataFrame([("k", "new")], "profile_id string, tags string")
+    # The clock is behind the stored versions, and the new text still is the latest.
+    stored = S.upsert_profiles(cells, fresh, written_at=day(1))
+    assert stored.count() == 6
+    assert {r.row_key: r.value for r in S.current_cells(stored).collect()} == {"k": "new", "other": "2"}
+
+
+def test_missing_profile_state_fails(spark, tables_small, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from bidscope.plans import inputs
+    from bidscope.streaming.profiles import update_profiles
+
+    with pytest.raises(AnalysisException):
+        update_profiles(inputs.log(spark, tables_small), 5, inputs.dict_tags(spark, tables_small),
+                        inputs.stop(spark, tables_small), f"{scratch}/state")
+
+
+def test_reports_publish_once_computed(spark, tables_small, monkeypatch):
+    sent = []
+    monkeypatch.setattr(report_plans, "overwrite_jdbc", lambda df, url, table, props: sent.append((table, df.dtypes[0], df.count())))
+    for job in (report_plans.kpi_by_carrier, report_plans.kpi_by_network, report_plans.kpi_by_os,
+                report_plans.kpi_by_device_type, report_plans.kpi_by_app, report_plans.kpi_by_channel):
+        assert job(spark, tables_small, jdbc_url="jdbc:none").count() == sent[-1][2] > 0
+    assert [s[0] for s in sent] == ["ispname", "networkmannername", "client", "devicetype", "appname", "adplatformproviderid"]
+    report_plans.media_channel_reports(spark, tables_small, jdbc_url="jdbc:none")
+    assert sent[-1][:2] == ("adplatformproviderid", ("adplatformproviderid", "int"))
+
+
 def test_delete_and_scan(spark, tables_odd):
     cells = spark.read.parquet(f"{tables_odd}/profile_cells.parquet").collect()
     removals = spark.read.parquet(f"{tables_odd}/profile_removals.parquet").collect()
@@ -83,8 +126,9 @@ def _split_log(spark, tables_dir, folder, parts=3):
     """Copy the log into a folder as several files so a stream sees several batches."""
     os.makedirs(folder, exist_ok=True)
     log = spark.read.parquet(f"{tables_dir}/bid_events.parquet")
-    for i, piece in enumerate(log.randomSplit([1.0] * parts, seed=3)):
-        piece.write.parquet(f"{folder}/bid_events-{i}.parquet")
+    for piece in log.randomSplit([1.0] * parts, seed=3):
+        piece.write.mode("append").parquet(f"{folder}/bid_events.parquet")
+    log.limit(5).write.parquet(f"{folder}/bid_events_backup.parquet")  # not part of the table
     return folder
 
 
@@ -111,7 +155,7 @@ def test_streams_resume_without_repeating(spark, tables_mid, scratch):
     first, second = log.randomSplit([1.0, 1.0], seed=5)
     for t in ["app_dict_lines", "stopword_lines"]:
         spark.read.parquet(f"{tables_mid}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
-    first.write.parquet(f"{folder}/bid_events-a.parquet")
+    first.write.parquet(f"{folder}/bid_events.parquet")
     run = f"{scratch}/run"
     streams.stream_event_tags(spark, folder, run_dir=f"{run}/tags")
     streams.stream_region_volume(spark, folder, run_dir=f"{run}/vol")
@@ -119,11 +163,11 @@ def test_streams_resume_without_repeating(spark, tables_mid, scratch):
     from bidscope.operators.profiles import user_profiles
     from bidscope.plans import inputs
 
-    so_far = user_profiles(spark.read.parquet(f"{folder}/bid_events-a.parquet"),
+    so_far = user_profiles(spark.read.parquet(f"{folder}/bid_events.parquet"),
                            inputs.dict_tags(spark, tables_mid), inputs.stop(spark, tables_mid))
     assert_same_bag(spark_bag(early), spark_bag(so_far), "profiles after the first file")
     # A restart after new input processes only the new file.
-    second.write.parquet(f"{folder}/bid_events-b.parquet")
+    second.write.mode("append").parquet(f"{folder}/bid_events.parquet")
     tags = streams.stream_event_tags(spark, folder, run_dir=f"{run}/tags")
     vol = streams.stream_region_volume(spark, folder, run_dir=f"{run}/vol")
     prof = streams.incremental_user_profiles(spark, folder, run_dir=f"{run}/prof")
@@ -171,7 +215,7 @@ def test_shortest_double_text():
 
 def test_streams_without_input_give_empty_results(spark, tables_mid, scratch):
     folder = f"{scratch}/tables"
-    os.makedirs(f"{folder}/bid_events-empty.parquet")
+    os.makedirs(f"{folder}/bid_events.parquet")
     for t in ["app_dict_lines", "stopword_lines"]:
         spark.read.parquet(f"{tables_mid}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
     run = f"{scratch}/run"
