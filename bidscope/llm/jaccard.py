@@ -171,15 +171,6 @@ def _linked(percent: int) -> Column:
     return F.col("shared") >= _needed(F.col("n_a"), F.col("n_b"), percent)
 
 
-def _may_link(low_a: str, low_b: str, high_a: str, high_b: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar if ``count`` of their first shingles are common.
-
-    One of the two has all its other common shingles among its unread ones.
-    """
-    unread = F.greatest(_unread(F.col(high_a), percent), _unread(F.col(high_b), percent))
-    return F.col("count") + unread >= _needed(F.col(low_a), F.col(low_b), percent)
-
-
 def similar_sets(docs: DataFrame, entries: DataFrame, width: int, percent: int, frequent) -> DataFrame:
     """Links ``(src, dst)`` that connect all similar sets.
 
@@ -192,7 +183,8 @@ def similar_sets(docs: DataFrame, entries: DataFrame, width: int, percent: int,
     met = (
         entries.withColumn("h", head).where(F.col("h.doc") != F.col("doc"))
         .groupBy(F.col("h.doc").alias("a"), F.col("doc").alias("b"), F.col("h.n").alias("n_a"), F.col("n").alias("n_b"))
-        .count().where(_may_link("n_a", "n_b", "n_a", "n_b", percent))
+        # Similar sets have most of their first shingles in common.
+        .count().where(3 * F.col("count") >= F.least("n_a", "n_b") - _unread(F.least("n_a", "n_b"), percent))
     )
     best = met.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
     links = count_shared(docs, best, width, frequent).where(_linked(percent))
@@ -201,28 +193,40 @@ def similar_sets(docs: DataFrame, entries: DataFrame, width: int, percent: int,
         F.col("b").alias("doc"), F.col("a").alias("head"), (F.col("n_b") - F.col("shared")).alias("own"))
     # A set can share what follows a shingle, and what stands in lists before it.
     before = F.row_number().over(Window.partitionBy("doc").orderBy("at")) - 1
-    members = saved(entries.withColumn("reach", F.col("n") - F.col("at") + before).join(follows, "doc", "left").select(
-        "shingle", "doc", "n", "reach", F.coalesce("head", "doc").alias("head"), F.coalesce("own", F.lit(0)).alias("own")))
+    leads = follows.select(F.col("head").alias("doc")).distinct().withColumn("leads", F.lit(True))
+    members = saved(entries.join(leads, "doc", "left").withColumn("reach", F.col("n") - F.col("at") + before).join(follows, "doc", "left").select(
+        "shingle", "doc", "n", "reach", F.when(F.col("leads").isNull() & F.col("head").isNull(), F.col("n") - F.col("at") - 1)
+        .alias("rest"), F.coalesce("head", "doc").alias("head"), F.coalesce("own", F.lit(0)).alias("own")))
 
     # List entries of one head and size block merge.
     def block(size: Column) -> Column:
         return F.floor(F.log(size) / BLOCK)
 
     merged = members.groupBy("shingle", "head", block(F.col("n")).alias("block")).agg(
-        F.min("n").alias("n"), F.max("reach").alias("reach"))
+        F.min("n").alias("n"), F.max("reach").alias("reach"), F.max("rest").alias("rest"))
     # The later a shingle stands in its set, the smaller its largest partner.
     largest = F.greatest(F.col("n"), F.col("reach") * ((100 + percent) / percent) - F.col("n"))
     seek = merged.select(
         "shingle", F.col("head").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"),
+        F.col("rest").alias("rest_a"), F.col("block").alias("from"),
         F.explode(F.sequence(F.col("block"), F.greatest(F.col("block"), block(largest)))).alias("block"))
     sizes = members.groupBy("head").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     of = [sizes.select(F.col("head").alias(k), F.col("low").alias(f"low_{k}"), F.col("high").alias(f"high_{k}")) for k in "ab"]
+    once = (F.col("from") < F.col("block")) | (F.col("a") < F.col("head"))
+    swap = F.col("a") > F.col("head")
     met = (
         seek.join(merged, ["shingle", "block"])
-        .where((F.col("a") != F.col("head")) & (F.least("reach_a", "reach") >= _needed(F.col("n_a"), F.col("n"), percent)))
-        .groupBy(F.least("a", "head").alias("a"), F.greatest("a", "head").alias("b")).count()
-        .join(of[0], "a").join(of[1], "b").where(_may_link("low_a", "low_b", "high_a", "high_b", percent)).select("a", "b")
+        .where(once & (F.col("a") != F.col("head")) & (F.least("reach_a", "reach") >= _needed(F.col("n_a"), F.col("n"), percent)))
+        .groupBy(F.least("a", "head").alias("a"), F.greatest("a", "head").alias("b"))
+        .agg(F.count(F.lit(1)).alias("count"), F.min(F.when(swap, F.col("rest")).otherwise(F.col("rest_a"))).alias("rest_a"),
+             F.min(F.when(swap, F.col("rest_a")).otherwise(F.col("rest"))).alias("rest_b"))
+        .join(of[0], "a").join(of[1], "b")
     )
+    # Beyond the shingles met in lists, sets can share what follows the last of
+    # these in each (known where the head is alone), and only unread ones of one.
+    more = F.least(F.coalesce("rest_a", "high_a"), F.coalesce("rest_b", "high_b"),
+                   F.greatest(_unread(F.col("high_a"), percent), _unread(F.col("high_b"), percent)))
+    met = met.where(F.col("count") + more >= _needed(F.col("low_a"), F.col("low_b"), percent)).select("a", "b")
     heads = count_shared(docs, met, width, frequent)
     edges = [links.select("a", "b"), heads.where(_linked(percent)).select("a", "b")]
 
