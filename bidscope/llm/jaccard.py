@@ -157,6 +157,7 @@ def count_shared(docs: DataFrame, pairs: DataFrame, width: int, frequent) -> Dat
 
     Each set travels once for every pair it is in, to the task of the pair's ``a``.
     """
+    pairs = saved(pairs.select("a", "b"))  # read several times below
     own = pairs.select(F.col("a").alias("doc_id"), F.col("a").alias("pivot"))
     tasks = pairs.select(F.col("b").alias("doc_id"), F.col("a").alias("pivot")).unionByName(own).groupBy("doc_id").agg(
         F.collect_set("pivot").alias("pivots"))
