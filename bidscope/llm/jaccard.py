@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ FREQUENT = 1 << 20
 COUNTED_AT_ONCE = 1 << 22
 LAST = np.uint64(1 << 63)  # set on frequent shingles, so that they sort last
 BLOCK = math.log(1.1)
+SKETCH_LONGS = 16
 
 
 def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,17 +104,29 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """One bit per bucket of shingles: whether the set has an odd number of them.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles.
+    """
+    bits = 64 * SKETCH_LONGS
+    odd = np.bincount((tb.mix(found) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in tb.slices(batches, "text"):
-        sizes, digests, prefixes = [], [], []
+        sizes, digests, sketches, prefixes = [], [], [], []
         for found in _sets(batch.column("text"), width, frequent):
             n = len(found)
             sizes.append(n)
             digests.append(int(_signed(tb.mix(found).sum(dtype=np.uint64).reshape(1))[0]))
+            sketches.append(_sketch(found))
             prefixes.append(_signed(found[:n + percent * n // -100 + 1] if n else found))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
-             pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "digest", "prefix"])
+             pa.array(sketches, pa.list_(pa.int64())), pa.array(prefixes, pa.list_(pa.int64()))],
+            ["doc_id", "n", "digest", "sketch", "prefix"])
 
 
 def _needed(a: Column, b: Column, percent: int) -> Column:
@@ -172,11 +186,41 @@ def _linked(percent: int) -> Column:
     return F.col("shared") >= _needed(F.col("n_a"), F.col("n_b"), percent)
 
 
-def similar_sets(docs: DataFrame, entries: DataFrame, width: int, percent: int, frequent) -> DataFrame:
+def members_in_doubt(apart: DataFrame, follows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of members that can be similar although their heads are not.
+
+    ``apart`` has pairs of heads and what they ``shared``.  Members share at
+    most that and what each has of its own, and the sketches bound from below
+    in how many shingles they differ.  A member is first held against the other
+    head, whose followers lie within a known distance, so the members of two
+    groups meet only where that leaves a doubt.
+    """
+    heads = apart.select(F.explode(F.array("a", "b")).alias("doc")).distinct().select(
+        "doc", F.col("doc").alias("head"), F.lit(0).alias("own"), F.lit(0).alias("far"))
+    known = saved(follows.unionByName(heads).join(sketches, "doc"))
+    around = known.groupBy("head").agg(
+        F.max("n").alias("high"), F.max("own").alias("most"), F.max("far").alias("radius"),
+        F.max(F.when(F.col("doc") == F.col("head"), F.col("sketch"))).alias("centre"))
+    mine, other = (known.select(*[F.col(c).alias(f"{c}_{k}") for c in known.columns]) for k in "ab")
+
+    def differ(x: str, y: str) -> Column:
+        return reduce(Column.__add__, [F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH_LONGS)])
+
+    def allowed(a: str, b: str) -> Column:
+        return (F.col(a) + F.col(b)) * (100 - percent) / (100 + percent)
+
+    near = apart.join(around, F.col("b") == F.col("head")).drop("head").join(mine, (F.col("a") == F.col("head_a")) & (
+        F.col("own_a") + F.col("most") > 0) & (differ("sketch_a", "centre") <= allowed("n_a", "high") + F.col("radius")))
+    return near.join(other, (F.col("b") == F.col("head_b")) & (F.col("own_a") + F.col("own_b") > 0) & (
+        F.col("shared") + F.col("own_a") + F.col("own_b") >= _needed(F.col("n_a"), F.col("n_b"), percent)) & (
+        differ("sketch_a", "sketch_b") <= allowed("n_a", "n_b"))).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+
+
+def similar_sets(docs: DataFrame, entries: DataFrame, sketches: DataFrame, width: int, percent: int, frequent) -> DataFrame:
     """Links ``(src, dst)`` that connect all similar sets.
 
     ``entries`` are the index lists: ``(shingle, doc, n, at)``, one document
-    per set, lists of one left out.  Where two sets are similar, a path of
+    per set, lists of one left out; ``sketches`` are ``(doc, n, sketch)``.  Where two sets are similar, a path of
     links leads from one to the other.
     """
     # Every set is compared with the list head that it meets most often.
@@ -191,13 +235,15 @@ def similar_sets(docs: DataFrame, entries: DataFrame, width: int, percent: int,
     links = count_shared(docs, best, width, frequent).where(_linked(percent))
     # Sets that follow another are no heads themselves.
     follows = links.join(links.select(F.col("b").alias("a")), "a", "left_anti").select(
-        F.col("b").alias("doc"), F.col("a").alias("head"), (F.col("n_b") - F.col("shared")).alias("own"))
+        F.col("b").alias("doc"), F.col("a").alias("head"), (F.col("n_b") - F.col("shared")).alias("own"),
+        (F.col("n_a") + F.col("n_b") - 2 * F.col("shared")).alias("far"))
     # A set can share what follows a shingle, and what stands in lists before it.
     before = F.row_number().over(Window.partitionBy("doc").orderBy("at")) - 1
     leads = follows.select(F.col("head").alias("doc")).distinct().withColumn("leads", F.lit(True))
-    members = saved(entries.join(leads, "doc", "left").withColumn("reach", F.col("n") - F.col("at") + before).join(follows, "doc", "left").select(
+    members = saved(entries.join(leads, "doc", "left").withColumn("reach", F.col("n") - F.col("at") + before).join(
+        follows.select("doc", "head"), "doc", "left").select(
         "shingle", "doc", "n", "reach", F.when(F.col("leads").isNull() & F.col("head").isNull(), F.col("n") - F.col("at") - 1)
-        .alias("rest"), F.coalesce("head", "doc").alias("head"), F.coalesce("own", F.lit(0)).alias("own")))
+        .alias("rest"), F.coalesce("head", "doc").alias("head")))
 
     # List entries of one head and size block merge.
     def block(size: Column) -> Column:
@@ -237,16 +283,7 @@ def similar_sets(docs: DataFrame, entries: DataFrame, width: int, percent: int,
     tag = [label.select(F.col("id").alias(k), F.col("component").alias(f"in_{k}")) for k in "ab"]
     apart = heads.where(~_linked(percent)).join(tag[0], "a", "left").join(tag[1], "b", "left").where(
         F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b", "shared")
-    left, right = (members.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("doc", "n", "reach", "head", "own")])
-                   for k in "ab")
-    doubt = (
-        apart.join(left, F.col("a") == F.col("head_a")).join(right, (F.col("b") == F.col("head_b")) & (
-            left["shingle"] == right["shingle"]))
-        .where((F.col("own_a") + F.col("own_b") > 0)
-               & (F.col("shared") + F.col("own_a") + F.col("own_b") >= _needed(F.col("n_a"), F.col("n_b"), percent))
-               & (F.least("reach_a", "reach_b") >= _needed(F.col("n_a"), F.col("n_b"), percent)))
-        .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
-    )
+    doubt = members_in_doubt(apart, follows, sketches, percent)
     edges.append(count_shared(docs, doubt, width, frequent).where(_linked(percent)).select("a", "b"))
     return edges[0].unionByName(edges[1]).unionByName(edges[2]).toDF("src", "dst")
 
@@ -264,7 +301,7 @@ def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     top = frequent_shingles(docs, width)
     frequent = docs.sparkSession.sparkContext.broadcast(top)
     sets = saved(docs.mapInArrow(
-        lambda b: _prefixes(b, width, percent, frequent.value), "doc_id long, n long, digest long, prefix array<long>"))
+        lambda b: _prefixes(b, width, percent, frequent.value), "doc_id long, n long, digest long, sketch array<long>, prefix array<long>"))
     # Equal sets are one: the smallest document stands for all.
     equal = saved(sets.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")))
     copies = sets.select("doc_id", "digest", "n").join(equal.where("copies > 1"), ["digest", "n"]).where("doc_id != first")
@@ -273,7 +310,7 @@ def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
         .select(F.col("doc_id").alias("doc"), "n", F.posexplode("prefix").alias("at", "shingle"))
         .withColumn("_held", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("_held > 1").drop("_held")
     )
-    links = similar_sets(docs, saved(entries), width, percent, frequent)
+    links = similar_sets(docs, saved(entries), sets.select(F.col("doc_id").alias("doc"), "n", "sketch"), width, percent, frequent)
     every = links.unionByName(copies.select(F.col("doc_id").alias("src"), F.col("first").alias("dst")))
     label = numbered_components(every).select(F.col("id").alias("doc_id"), "component")
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(label, "doc_id", "left").select(
