@@ -207,3 +207,9 @@ def component_members(components: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("id")).alias("members"),
         F.count(F.lit(1)).alias("size"),
     )
+
+
+def component_members_by_rows(components: DataFrame) -> DataFrame:
+    """One row per member, ``(component, id, size)``, so that a component may have any number of them."""
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return components.join(sizes, "component").select("component", "id", "size")

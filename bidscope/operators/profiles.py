@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.text import java_string_hash
-from bidscope.operators.graph import attach_component, identity_components
+from bidscope.operators.graph import attach_component, connected_components, identity_components, identity_edges
 from bidscope.operators.identity import identified, ids_column
 from bidscope.operators.tags import business_tags, identified_tag_rows
 
@@ -69,6 +69,25 @@ def user_profiles(
     return profiles_from_tag_rows(tag_rows, components)
 
 
+def merge_profile_history(
+    log: DataFrame, dictionary: DataFrame, stop: DataFrame, history: DataFrame,
+) -> DataFrame:
+    """Profiles of the log and of the store together: ``(profile_id, tag, weight)``.
+
+    ``history`` has rows ``(row_key, tag, weight)``.  Its tags of weight 0 are
+    the ids that a stored profile had, so they link its key to today's ids, and
+    stored weights go to the profile that holds the key now.
+    """
+    keys = history.select(F.col("row_key").alias("src")).distinct()
+    members = history.where("weight = 0").select(F.col("row_key").alias("src"), F.col("tag").alias("dst"))
+    links = identity_edges(log).unionByName(members).unionByName(keys.withColumn("dst", F.col("src"))).checkpoint()
+    components = connected_components(links.where("src != dst"), links.select(F.col("dst").alias("id")))
+    rows = identified_tag_rows(log, dictionary, stop).select("first_id", "tag", "weight").unionByName(
+        history.select(F.col("row_key").alias("first_id"), "tag", "weight")).unionByName(
+        keys.select(F.col("src").alias("first_id"), F.col("src").alias("tag"), F.lit(0).alias("weight")))
+    return profiles_from_tag_rows(rows, components)
+
+
 def format_profiles(profiles: DataFrame) -> DataFrame:
     """Each profile as ``tag:weight`` pairs sorted by tag and joined by ','.
 

@@ -71,3 +71,19 @@ def refresh_profiles(cells: DataFrame, profile_text: DataFrame, written_at=None)
     others = cells.where(F.col("qualifier") != F.lit(USER_TAGS))
     kept = cells.where(F.col("qualifier") == F.lit(USER_TAGS)).join(fresh, "row_key", "left_semi")
     return upsert_profiles(others.select(*_CELL).unionByName(kept.select(*_CELL)), profile_text, written_at)
+
+
+# A pair ends at the first ':' before 1 to 18 digits and a ',' or the end; tags may hold ':' and ','.
+_PAIR = r"(?s)\G(.*?):([0-9]{1,18})(?:,|\z)"
+
+
+def stored_profile_tags(cells: DataFrame) -> DataFrame:
+    """The current tag texts as rows ``(row_key, tag, weight)``; a tag listed twice is summed.
+
+    What follows the last complete pair of a text is left out.
+    """
+    current = current_cells(cells.where(F.col("qualifier") == F.lit(USER_TAGS)))
+    tags, weights = (F.regexp_extract_all("value", F.lit(_PAIR), F.lit(k)) for k in (1, 2))
+    pairs = current.select("row_key", F.explode(F.arrays_zip(tags.alias("tag"), weights.alias("weight"))).alias("_p"))
+    return pairs.groupBy("row_key", F.col("_p.tag").alias("tag")).agg(
+        F.sum(F.col("_p.weight").cast("long")).alias("weight"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidscope.operators import audience as A
 from bidscope.operators import graph as G
 from bidscope.operators import profiles as P
 from bidscope.operators import store as S
@@ -33,6 +34,30 @@ def component_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.component_members(G.identity_components(inputs.log(spark, tables_dir)))
 
 
+def component_members_by_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each component's member ids, one row each, with their number."""
+    return G.component_members_by_rows(G.identity_components(inputs.log(spark, tables_dir)))
+
+
+def shared_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each id's events and the number of other ids it occurs with."""
+    return A.shared_ids(inputs.log(spark, tables_dir))
+
+
+def channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People that each ad channel reached, how often, and how many only it reached."""
+    log = inputs.log(spark, tables_dir)
+    return A.channel_reach(log, G.identity_components(log))
+
+
+def tag_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles that each tag can target, and how many of them have clicked."""
+    log = inputs.log(spark, tables_dir)
+    components = G.identity_components(log)
+    profiles = P.user_profiles(log, inputs.dict_tags(spark, tables_dir), inputs.stop(spark, tables_dir), components=components)
+    return A.tag_audiences(log, profiles, components)
+
+
 def event_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each identified event with the profile of its first id."""
     return P.event_profiles(inputs.log(spark, tables_dir))
@@ -118,3 +143,17 @@ def delete_profiles(spark: SparkSession, tables_dir: str, store_dir: str | None
     store = S.delete_profiles(inputs.cells(spark, tables_dir), inputs.removals(spark, tables_dir))
     path = write_snapshot(store, store_dir or f"{run}/store", (table_path(tables_dir, inputs.PROFILE_CELLS),))
     return S.current_cells(spark.read.parquet(path))
+
+
+def stored_profile_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store's current tag texts, one row per key and tag."""
+    return S.stored_profile_tags(inputs.cells(spark, tables_dir))
+
+
+def merge_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the log's tags to the stored profiles and write the result as a new table."""
+    path = f"{new_run_dir(spark, 'merge-profiles')}/profiles"
+    P.merge_profile_history(
+        inputs.log(spark, tables_dir), inputs.dict_tags(spark, tables_dir), inputs.stop(spark, tables_dir),
+        S.stored_profile_tags(inputs.cells(spark, tables_dir))).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
