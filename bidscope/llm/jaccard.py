@@ -12,7 +12,7 @@ has one entry per list and block.  What a member has in common with anything
 follows from what its head has, up to the few shingles in which they differ;
 only where that leaves a doubt is the member itself compared.
 
-Shingles are 64-bit hashes.  Nothing but the hashes of the most frequent
+Shingles are 60-bit hashes.  Nothing but bits of the most frequent
 shingles, at most ``FREQUENT`` of them, is held on the driver.
 """
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -34,8 +35,9 @@ from bidscope.operators.graph import numbered_components
 WIDTH = 5
 PERCENT = 75
 FREQUENT = 1 << 20
+OFTEN = 16  # times that make a shingle frequent
 COUNTED_AT_ONCE = 1 << 22
-LAST = np.uint64(1 << 63)  # set on frequent shingles, so that they sort last
+SHINGLE_BITS = 60  # above them stands how frequent a shingle is, so that frequent ones sort last
 BLOCK = math.log(1.1)
 SKETCH_LONGS = 16
 
@@ -61,41 +63,82 @@ def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
             out[short] = tb.window_hash(hashed, k)[short]
             inside[short] = True
     counts = np.where(n >= width, n - width + 1, np.minimum(n, 1))
-    return out[inside] >> np.uint64(1), np.concatenate([[0], np.cumsum(counts)])
+    return out[inside] >> np.uint64(64 - SHINGLE_BITS), np.concatenate([[0], np.cumsum(counts)])
 
 
-def _repeated(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Shingles that a few million neighbours hold at least four times."""
+@dataclass
+class Frequent:
+    """The leading bits of frequent shingles, sorted; ``shift`` is the number of bits that follow.
 
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found[n > 3].astype(np.int64)), pa.array(n[n > 3])], ["shingle", "n"])
+    ``level`` goes up by one each time that a shingle is twice as frequent.
+    """
+
+    leading: np.ndarray
+    level: np.ndarray
+    shift: int
+
+    def levels(self, shingles: np.ndarray) -> np.ndarray:
+        """The level of each shingle; 0 if it is not frequent."""
+        if not len(self.leading):
+            return np.zeros(len(shingles), np.uint64)
+        leading = shingles >> np.uint64(self.shift)
+        at = np.minimum(np.searchsorted(self.leading, leading), len(self.leading) - 1)
+        return np.where(self.leading[at] == leading, self.level[at], np.uint64(0))
+
+
+def _packed(batches: Iterator[pa.RecordBatch], width: int, shift: int) -> Iterator[pa.RecordBatch]:
+    """Leading bits of a few million neighbouring shingles: a row per group, three bytes per shingle."""
+
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.sort(np.concatenate(parts) >> np.uint64(shift))
+        # More repeats than make a shingle frequent say nothing new.
+        found = found[np.concatenate([np.ones(len(found[:OFTEN]), bool), found[OFTEN:] != found[:-OFTEN]])]
+        groups, first = np.unique(found >> np.uint64(24), return_index=True)
+        low = found.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+        ends = np.append(first, len(found)).astype(np.int32) * np.int32(3)
+        packs = pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(ends), pa.py_buffer(low)])
+        return pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int64)), packs], ["part", "pack"])
 
     parts, size = [], 0
     for batch in tb.slices(batches, "text"):
         parts.append(_shingles(batch.column("text"), width)[0])
         size += len(parts[-1])
         if size > COUNTED_AT_ONCE:
-            yield counted(parts)
+            yield packed(parts)
             parts, size = [], 0
-    if parts:
-        yield counted(parts)
+    if size:
+        yield packed(parts)
+
+
+def _often(table: pa.Table) -> pa.Table:
+    """Count the shingles of one group."""
+    low = np.frombuffer(b"".join(table.column("pack").to_pylist()), np.uint8).reshape(-1, 3).astype(np.int64)
+    found, n = np.unique(low @ np.array([1, 1 << 8, 1 << 16]), return_counts=True)
+    leading = (table.column("part")[0].as_py() << 24) + found[n >= OFTEN]
+    return pa.table({"leading": leading, "n": n[n >= OFTEN]})
 
 
-def frequent_shingles(docs: DataFrame, width: int = WIDTH) -> np.ndarray:
-    """Hashes of the most frequent shingles, sorted; they decide the order of shingles only."""
-    repeated = docs.select("text").mapInArrow(lambda b: _repeated(b, width), "shingle long, n long")
-    totals = repeated.groupBy("shingle").agg(F.sum("n").alias("n")).where("n >= 16")
-    top = totals.orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toArrow()
-    return np.sort(top.column(0).to_numpy()).astype(np.uint64)
+def frequent_shingles(docs: DataFrame, width: int = WIDTH) -> Frequent:
+    """The most frequent shingles of all documents; they decide the order of shingles only.
+
+    Every shingle is counted, by its leading bits.  Each group of them is
+    counted in one task, so there are more groups where the session has more
+    shuffle partitions.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shift = SHINGLE_BITS - 24 - max(12, (8 * partitions).bit_length())
+    packs = docs.select("text").mapInArrow(lambda b: _packed(b, width, shift), "part long, pack binary")
+    totals = packs.groupBy("part").applyInArrow(_often, "leading long, n long")
+    top = totals.orderBy(F.desc("n"), "leading").limit(FREQUENT).toArrow().sort_by("leading")
+    leading, n = (top.column(c).to_numpy().astype(np.uint64) for c in ("leading", "n"))
+    highest = (1 << 64 - SHINGLE_BITS) - 1
+    return Frequent(leading, np.minimum(np.log2(n // OFTEN) + 1, highest).astype(np.uint64), shift)
 
 
-def _sets(column: pa.Array, width: int, frequent: np.ndarray) -> Iterator[np.ndarray]:
+def _sets(column: pa.Array, width: int, frequent: Frequent) -> Iterator[np.ndarray]:
     """The distinct shingles of each text in the common order."""
     found, first = _shingles(column, width)
-    if len(frequent):
-        near = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-        found = np.where(frequent[near] == found, found | LAST, found)
+    found = found | frequent.levels(found) << np.uint64(SHINGLE_BITS)
     for start, end in zip(first[:-1], first[1:]):
         yield np.unique(found[start:end])
 
@@ -114,7 +157,7 @@ def _sketch(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: Frequent) -> Iterator[pa.RecordBatch]:
     for batch in tb.slices(batches, "text"):
         sizes, digests, sketches, prefixes = [], [], [], []
         for found in _sets(batch.column("text"), width, frequent):
@@ -139,7 +182,7 @@ def _unread(n: Column, percent: int) -> Column:
     return F.ceil(percent * n / 100) - 1
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch], width: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _with_sets(batches: Iterator[pa.RecordBatch], width: int, frequent: Frequent) -> Iterator[pa.RecordBatch]:
     for batch in tb.slices(batches, "text"):
         rows = [(pivot, doc, found.tobytes()) for pivots, doc, found in zip(
             batch.column("pivots").to_pylist(), batch.column("doc_id").to_pylist(),
