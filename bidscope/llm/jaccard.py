@@ -234,7 +234,9 @@ def members_in_doubt(apart: DataFrame, follows: DataFrame, sketches: DataFrame,
 
     ``apart`` has pairs of heads and what they ``shared``.  Members share at
     most that and what each has of its own, and the sketches bound from below
-    in how many shingles they differ.  A member is first held against the other
+    in how many shingles they differ.  An excerpt of its head has nothing of its
+    own, but as the smaller set it needs less in common, so only the pair of the
+    heads themselves is left out.  A member is first held against the other
     head, whose followers lie within a known distance, so the members of two
     groups meet only where that leaves a doubt.
     """
@@ -242,7 +244,7 @@ def members_in_doubt(apart: DataFrame, follows: DataFrame, sketches: DataFrame,
         "doc", F.col("doc").alias("head"), F.lit(0).alias("own"), F.lit(0).alias("far"))
     known = saved(follows.unionByName(heads).join(sketches, "doc"))
     around = known.groupBy("head").agg(
-        F.max("n").alias("high"), F.max("own").alias("most"), F.max("far").alias("radius"),
+        F.max("n").alias("high"), F.count(F.lit(1)).alias("held"), F.max("far").alias("radius"),
         F.max(F.when(F.col("doc") == F.col("head"), F.col("sketch"))).alias("centre"))
     mine, other = (known.select(*[F.col(c).alias(f"{c}_{k}") for c in known.columns]) for k in "ab")
 
@@ -253,8 +255,9 @@ def members_in_doubt(apart: DataFrame, follows: DataFrame, sketches: DataFrame,
         return (F.col(a) + F.col(b)) * (100 - percent) / (100 + percent)
 
     near = apart.join(around, F.col("b") == F.col("head")).drop("head").join(mine, (F.col("a") == F.col("head_a")) & (
-        F.col("own_a") + F.col("most") > 0) & (differ("sketch_a", "centre") <= allowed("n_a", "high") + F.col("radius")))
-    return near.join(other, (F.col("b") == F.col("head_b")) & (F.col("own_a") + F.col("own_b") > 0) & (
+        (F.col("doc_a") != F.col("head_a")) | (F.col("held") > 1)) & (differ("sketch_a", "centre") <= allowed("n_a", "high") + F.col("radius")))
+    return near.join(other, (F.col("b") == F.col("head_b")) & (
+        (F.col("doc_a") != F.col("head_a")) | (F.col("doc_b") != F.col("head_b"))) & (
         F.col("shared") + F.col("own_a") + F.col("own_b") >= _needed(F.col("n_a"), F.col("n_b"), percent)) & (
         differ("sketch_a", "sketch_b") <= allowed("n_a", "n_b"))).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
 

@@ -32,7 +32,11 @@ def made_up_texts() -> list[str | None]:
         texts.append(" ".join(near))
     texts += [f"{text(30)} {passage} {text(30)}\n{line}\n{line.upper()} " for _ in range(12)]
     texts += [text(rng.randint(1, 400)) for _ in range(30)]
-    return [*texts, None, "", " \n ", "one", "two words", "a" * 300, "ab" * 150, "x\n\nx"]
+    texts += [None, "", " \n ", "one", "two words", "a" * 300, "ab" * 150, "x\n\nx"]
+    # A text, an excerpt of it, and that excerpt with more words, which only the excerpt links to the first.
+    whole = text(129)
+    excerpt = " ".join(whole.split(" ")[:104])
+    return [*texts, whole, excerpt, f"{excerpt} {text(10)}"]
 
 
 @pytest.fixture(scope="module")
