@@ -1,10 +1,10 @@
 """Finding credentials in text, also under layers of encoding.
 
-A text is a worklist of layers.  Each layer is searched for credentials, then
-unwrapped: URL and Unicode escapes are decoded in place, and tokens that are
-base64, compressed or not, become layers of their own.  This goes on until no
-layer yields a new one; layers seen before are not searched again, so texts
-that decode to themselves end.  Whatever is found is mapped back to the
+A text is searched as it stands and again each time its URL and Unicode escapes
+are decoded in place.  Tokens that are base64, compressed or not, hold texts of
+their own, which are searched the same way.  Each distinct token is unpacked
+once, so texts that hold themselves end, and what is found under it counts at
+every place where it stands.  Whatever is found is mapped back to the
 characters of the original text that encode it.
 """
 
@@ -15,6 +15,7 @@ import binascii
 import re
 import zlib
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from bidscope.llm import textbytes as tb
 from bidscope.llm.native import documents
 
 Span = tuple[int, int]
+Place = tuple[int, int, int]  # start, kind, end
 
 KINDS = ("assign", "access", "hex")
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
@@ -102,28 +104,60 @@ def _unpacked(token: str) -> str | None:
     return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
-def all_spans(text: str) -> list[tuple[int, int, int]]:
-    """Credentials in the text and under its encodings, as places in the text."""
-    found = set(plain_spans(text))
-    work: list[tuple[str, Callable[[int, int], Span]]] = [(text, lambda start, end: (start, end))]
-    seen = {text}
+def _search(text: str) -> tuple[set[Place], set[tuple[int, str, int]]]:
+    """Credentials and packed tokens of a text and of what its escapes decode to, as places in the text."""
+    found, tokens, steps = set(), set(), []
+
+    def origin(start: int, end: int) -> Span:
+        for step in reversed(steps):
+            start, end = step(start, end)
+        return start, end
+
+    while True:
+        for items, out in ((plain_spans(text), found), (((m.start(), m[0], m.end()) for m in PACKED.finditer(text)), tokens)):
+            for start, what, end in items:
+                first, last = origin(start, end)
+                out.add((first, what, last))
+        decoded = _unescaped(text) if "%" in text or "\\" in text else None
+        if not decoded:
+            return found, tokens
+        text, step = decoded  # shorter each time
+        steps.append(step)
+
+
+def _unpack(token: str) -> tuple[set[int], set[str]]:
+    """Kinds of credentials in the text that a base64 token holds, and the tokens in that text."""
+    found, tokens = _search(_unpacked(token) or "")
+    return {kind for _, kind, _ in found}, {inside for _, inside, _ in tokens}
+
+
+def _kinds_under(tokens: set[str]) -> dict[str, set[int]]:
+    """Kinds of credentials under each token, however deep; each distinct token is unpacked once."""
+    kinds: dict[str, set[int]] = {}
+    holders = defaultdict(set)
+    work = list(tokens)
     while work:
-        layer, origin = work.pop()
-        inner = []
-        if ("%" in layer or "\\" in layer) and (decoded := _unescaped(layer)):
-            new, within = decoded
-            inner.append((new, lambda s, e, origin=origin, within=within: origin(*within(s, e))))
-        for m in PACKED.finditer(layer):
-            if new := _unpacked(m[0]):
-                inner.append((new, lambda s, e, whole=origin(*m.span()): whole))
-        for new, within in inner:
-            if new not in seen:
-                seen.add(new)
-                work.append((new, within))
-                for start, kind, end in plain_spans(new):
-                    first, last = within(start, end)
-                    found.add((first, kind, last))
-    return sorted(found)
+        token = work.pop()
+        if token not in kinds:
+            kinds[token], inner = _unpack(token)
+            for inside in inner:
+                holders[inside].add(token)
+            work += inner
+    known = [(token, kind) for token, held in kinds.items() for kind in held]
+    while known:
+        token, kind = known.pop()
+        for holder in holders[token]:
+            if kind not in kinds[holder]:
+                kinds[holder].add(kind)
+                known.append((holder, kind))
+    return kinds
+
+
+def all_spans(text: str) -> list[Place]:
+    """Credentials in the text and under its encodings, as places in the text."""
+    found, tokens = _search(text)
+    kinds = _kinds_under({token for _, token, _ in tokens})
+    return sorted(found | {(start, kind, end) for start, token, end in tokens for kind in kinds[token]})
 
 
 def _listed(spans: list[tuple[int, int, int]]) -> str:

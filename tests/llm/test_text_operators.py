@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import os
 import random
@@ -171,6 +173,14 @@ def test_encoded_secrets():
         assert [text[a:b] for a, _, b in secrets.all_spans(text)] == [hidden]
 
 
+def test_packed_secrets_at_every_place():
+    made_up = "password = hunter2hunter2x"  # no real credential
+    once = base64.b64encode(made_up.encode()).decode()
+    twice = base64.b64encode(gzip.compress(f"see {once}".encode())).decode()
+    text = f"{once} and {once}, {twice} or {twice}"
+    assert [text[a:b] for a, _, b in secrets.all_spans(text)] == [once, once, twice, twice]
+
+
 def test_held_out_languages(spark):
     rng = random.Random(1)
     words = {"xx": ["kala", "maja", "puu", "laev"], "yy": ["stroom", "huis", "schip", "boom"], "zz": ["nuvola", "casa", "gatto"]}
