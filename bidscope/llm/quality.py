@@ -26,9 +26,11 @@ SPREAD = 6.0
 MIN_GROUP = 100
 SKETCH_SIZE = 200
 
-# Measures and the least width of the range that counts as ordinary: without it,
-# a group of near-equal documents would reject the first that differs at all.
-MEASURES = {"word_length": 2.0, "symbol_share": 0.1, "dup_lines_per_word": 0.3}
+# Measures and the share of a language's documents that are ordinary whatever their
+# own group is like: without it, a group of near-equal documents would reject the
+# first that differs at all.  Few texts repeat lines, and most of those are sound.
+MEASURES = {"word_length": 0.9, "symbol_share": 0.9, "dup_line_share": 0.99}
+ERRORS = 2.0  # standard errors of a count by which a text must be over the limit
 
 
 def _repeated_words(words: Column) -> Column:
@@ -55,12 +57,12 @@ def _repeated_words(words: Column) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Add ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed``.
+    """Add ``n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words, base_failed``.
 
     A null text has no words.  ``base_failed`` marks texts under ten words or
     with more than a fifth of their words in repeated five-word windows.
     """
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
     text = text_of()
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counted = let(words_of(text), lambda w: F.struct(F.size(w), _repeated_words(w)))
@@ -70,37 +72,44 @@ def text_measures(docs: DataFrame) -> DataFrame:
     out = docs.drop(*counts, "base_failed").withColumn("_m", F.struct(
         counted.alias("w"), F.length(chars).alias("c"),
         F.length(F.regexp_replace(text, SYMBOLS, "")).alias("s"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("d")))
-    values = [F.col("_m.w.col1"), F.col("_m.c"), F.col("_m.s"), F.col("_m.d"), F.col("_m.w.col2")]
+        let(lines, lambda x: F.struct(F.size(x), F.size(x) - F.size(F.array_distinct(x)))).alias("l")))
+    values = [F.col("_m.w.col1"), F.col("_m.c"), F.col("_m.s"), F.col("_m.l.col1"), F.col("_m.l.col2"), F.col("_m.w.col2")]
     out = out.withColumns({n: v.cast("long") for n, v in zip(counts, values)}).drop("_m")
     return out.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                           | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
 
 
-def _derived() -> dict[str, Column]:
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    chars = F.greatest(F.col("word_chars"), F.lit(1))
-    return {"word_length": F.col("word_chars") / words, "symbol_share": F.col("n_symbols") / chars,
-            "dup_lines_per_word": F.col("n_dup_lines") / words}
+def _derived(errors: float = 0.0) -> dict[str, Column]:
+    """The measures; shares are lowered by so many standard errors of their counts."""
+
+    def share(count: str, whole: str) -> Column:
+        return (F.col(count) - errors * F.sqrt(count)) / F.greatest(F.col(whole), F.lit(1))
+
+    return {"word_length": F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)),
+            "symbol_share": share("n_symbols", "word_chars"), "dup_line_share": share("n_dup_lines", "n_lines")}
 
 
 def thresholds(measured: DataFrame, spread: float = SPREAD, min_group: int = MIN_GROUP) -> DataFrame:
     """Per ``lang`` and ``source``: the range ``<measure>_low`` to ``<measure>_high`` of ordinary texts.
 
-    The range reaches ``spread`` interquartile distances beyond the quartiles.
+    The range reaches ``spread`` interquartile distances beyond the quartiles,
+    and at least as far as the language's mean and the bulk of its documents.
     Groups under ``min_group`` documents take their language's quartiles.
     """
     ordinary = measured.where(~F.col("base_failed")).select("lang", "source", *[v.alias(k) for k, v in _derived().items()])
     groups = saved(ordinary.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k, F.lit(SKETCH_SIZE)).alias(k) for k in MEASURES]))
-    langs = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(k) for k in MEASURES])
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k, F.lit(SKETCH_SIZE)).alias(k) for k in MEASURES],
+        *[F.sum(k).alias(f"{k}_sum") for k in MEASURES]))
+    langs = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(k) for k in MEASURES],
+                                       *[(F.sum(f"{k}_sum") / F.sum("n")).alias(f"{k}_mean") for k in MEASURES])
     both = groups.alias("g").join(langs.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
     ends = []
-    for name, least in MEASURES.items():
+    for name, bulk in MEASURES.items():
         sketch = F.when(F.col("g.n") >= min_group, F.col(f"g.{name}")).otherwise(F.col(f"l.{name}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(spread * (high - low), F.lit(least))
-        ends += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
+        least, most = (F.kll_sketch_get_quantile_double(F.col(f"l.{name}"), F.lit(q)) for q in (1 - bulk, bulk))
+        reach, mean = spread * (high - low), F.col(f"l.{name}_mean")
+        ends += [F.least(low - reach, least, mean).alias(f"{name}_low"), F.greatest(high + reach, most, mean).alias(f"{name}_high")]
     return both.select("g.lang", "g.source", *ends)
 
 
@@ -109,14 +118,18 @@ def judge(measured: DataFrame, spread: float = SPREAD, min_group: int = MIN_GROU
 
     Null languages and sources are groups of their own.  A document is kept
     unless ``base_failed`` is true or a measure lies outside its group's
-    range.  An empty table stays empty.
+    range.  A few symbols or repeated lines in a short text say little, so the
+    shares must be over the limit by more than chance.  An empty table stays empty.
     """
     measured = measured.drop("kept")
     ranges = thresholds(measured, spread, min_group)
     same = F.col("d.lang").eqNullSafe(F.col("r.lang")) & F.col("d.source").eqNullSafe(F.col("r.source"))
     kept = ~F.col("base_failed")
-    for name, value in _derived().items():
-        kept = kept & F.coalesce(value.between(F.col(f"r.{name}_low"), F.col(f"r.{name}_high")), F.lit(True))
+    for name, value in _derived(ERRORS).items():
+        inside = value <= F.col(f"r.{name}_high")
+        if name == "word_length":  # no text has too few symbols or repeated lines
+            inside = inside & (value >= F.col(f"r.{name}_low"))
+        kept = kept & F.coalesce(inside, F.lit(True))
     return measured.alias("d").join(ranges.alias("r"), same, "left").select("d.*", kept.alias("kept"))
 
 
@@ -124,4 +137,4 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of each document and whether it is kept for training."""
     docs = documents(spark, tables_dir).select("doc_id", "lang", "source", "text")
     measured = saved(text_measures(docs).drop("text"))
-    return judge(measured).drop("lang", "source")
+    return judge(measured).drop("lang", "source", "n_lines")

@@ -163,6 +163,21 @@ def test_quality_measures(docs, texts):
         assert r.base_failed == (len(w) < 10 or 100 * len(repeated) > 20 * len(w)) and not (r.kept and r.base_failed)
 
 
+def test_quality_limits_follow_the_language(spark):
+    rng = random.Random(2)
+    text = lambda n, mark="": " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) + mark * (i % 3 == 0) for i in range(n))
+    rows = [(i, text(100), "en", f"s{i % 2}") for i in range(400)]
+    rows += [(1000, text(100, " |"), "en", "s0"), (1001, f"{text(100)} R&D 50%", "en", "s0")]  # a table; a few symbols
+    lines = [text(12) for _ in range(30)]
+    rows += [(1002, "\n".join([*lines, *lines[:1], *lines[5:6]]), "en", "s1")]  # two lines of 32 again
+    same = [text(4) for _ in range(40)]
+    # Half of the lines stand twice, each time between others, so that few windows of words repeat.
+    rows += [(1003, "\n".join(x for i in range(40) for x in (same[i], "so it is", text(4))), "en", "s1")]
+    measured = quality.text_measures(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality.judge(measured).where("doc_id >= 1000").collect()}
+    assert got == {1000: (False, False), 1001: (False, True), 1002: (False, True), 1003: (False, False)}
+
+
 def test_encoded_secrets():
     made_up = "password = hunter2hunter2x"  # no real credential
     for layers in range(4):
