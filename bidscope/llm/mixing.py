@@ -6,7 +6,9 @@ over shards by a seeded hash, and each source's blocks are apportioned to its
 shards the same way.  A shard lays its documents end to end in seeded order
 and takes its quota of blocks from the front, going round again when the quota
 exceeds the shard.  So a document is taken whole zero to ``max_repeats`` times,
-and at most one document a shard is cut.
+and at most one document a shard is counted in part.  For texts these documents
+are rounded: some are taken whole and the others not, so that none is cut and
+the total of the source stays.
 
 Only DataFrame functions are used.  Apart from the documents themselves, the
 steps work on one row per source or shard; a source of n documents has about
@@ -84,8 +86,32 @@ def _same_source(a: str, b: str) -> Column:
     return F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
 
 
+def _rounded(rows: DataFrame, plan: DataFrame, before: Column) -> DataFrame:
+    """The plan of shards with every ``rest`` moved to the end of a document.
+
+    ``rows`` are the documents by shard.  Those that a rest would cut are taken
+    whole, shard by shard, until they make up for all the parts of their source;
+    so its total changes by half of one such document at most.
+    """
+    rest = F.col("_plan.rest")
+    cut = (
+        rows.alias("d").join(plan.alias("p"), _same_source("d", "p") & (F.col("d._shard") == F.col("p._shard")))
+        .select("d.*", "p._plan").withColumn("_before", before)
+        .where((F.col("_before") < rest) & (rest < F.col("_before") + F.col("size")))
+    )
+    own = Window.partitionBy("source")
+    middle = F.sum("size").over(own.orderBy("_shard")) - F.col("size") / 2
+    taken = F.when(middle <= F.sum(rest - F.col("_before")).over(own), F.col("size")).otherwise(0)
+    ends = cut.select("source", "_shard", (F.col("_before") + taken).alias("_end"))
+    return plan.alias("p").join(
+        ends.alias("e"), _same_source("p", "e") & (F.col("p._shard") == F.col("e._shard")), "left",
+    ).select("p.source", "p._shard", F.when(F.col("p._plan").isNotNull(), F.struct(
+        F.col("p._plan.repeats").alias("repeats"), F.coalesce("e._end", "p._plan.rest").alias("rest"))).alias("_plan"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
-                block_words: int = BLOCK_WORDS, seed: int = SEED, size: str | None = None) -> DataFrame:
+                block_words: int = BLOCK_WORDS, seed: int = SEED, size: str | None = None,
+                whole: bool = False) -> DataFrame:
     """Add to each document what the mix takes of it.
 
     New columns: ``size`` (words; null text has none), ``source_size``,
@@ -95,12 +121,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     replaced.  Documents without words take nothing; null is a source of its
     own; rows that repeat count each; an empty table gives an empty one.
     ``size`` may name a column that holds the number of words already.
+    With ``whole``, ``part`` is 0 or the whole document, and a source's total
+    can be off by half a document more.
     Equal input and seed give the same mix.
     """
     sized = docs.drop("source_size", "target", "repeats", "part", "taken").withColumn(
         "size", F.col(size) if size else F.size(words_of(text_of())).cast("long"))
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    small = saved(sized.select("source", "size", order.alias("_order")))
+    small = saved(sized.select("source", "size", order.alias("_order"), *["doc_id"] * whole))
     targets = source_targets(small, weights, max_repeats)
     total = F.sum("source_size").over(Window.partitionBy())
     quotas = apportion(
@@ -124,11 +152,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     quota = F.least(F.col("quota") * block_words, F.col("_words") * max_repeats)
     plan = plan.select("source", "_shard", F.when(F.col("_words") > 0, F.struct(
         F.floor(quota / F.col("_words")).alias("repeats"), (quota % F.col("_words")).alias("rest"))).alias("_plan"))
+    line = Window.partitionBy("source", "_shard").orderBy("_order", "doc_id", "size")
+    before = F.coalesce(F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    if whole:
+        plan = _rounded(sharded(small, F.col("_order")), saved(plan), before)
     placed = sharded(sized.withColumn("_order", order), F.col("_order")).alias("d").join(
         plan.alias("p"), _same_source("d", "p") & (F.col("d._shard") == F.col("p._shard")), "left",
     ).select("d.*", "p._plan")
-    line = Window.partitionBy("source", "_shard").orderBy("_order", "doc_id", "size")
-    before = F.coalesce(F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
         placed
         .withColumn("repeats", F.coalesce(F.col("_plan.repeats"), F.lit(0)))
@@ -142,19 +172,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row for every time a document is taken, with the columns of ``docs``.
 
-    A document of which only the first words are taken once more keeps their
-    spacing.  ``n_chars``, if present, follows the text.
+    Documents are taken whole or not at all.
     """
-    mixed = mix_sources(docs, **options)
-    pieces = F.regexp_extract_all(F.col("text"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.when(F.col("part") == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), F.col("part").cast("int")), ""))
-    whole = F.array_repeat(F.col("text"), F.col("repeats").cast("int"))
-    texts = F.when(F.col("part") > 0, F.concat(whole, F.array(cut))).otherwise(whole)
-    taken = mixed.where("taken > 0").withColumn("text", F.explode(texts))
-    if "n_chars" in docs.columns:
-        taken = taken.withColumn("n_chars", F.length("text").cast("long"))
-    return taken.select(*docs.columns)
+    mixed = mix_sources(docs, whole=True, **options).where("taken > 0")
+    times = F.col("repeats") + F.when(F.col("part") > 0, 1).otherwise(0)
+    return mixed.withColumn("text", F.explode(F.array_repeat("text", times.cast("int")))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from urllib.parse import quote
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from bidscope.llm import chat, decontaminate, jaccard, language, line_dedup, mixing, quality, secrets, suffix_dedup, tokens
 
@@ -128,8 +127,17 @@ def test_mix_meets_its_targets(docs, texts):
         target[r.source] = r.target
     assert sum(target.values()) == pytest.approx(sum(r["size"] for r in rows))
     assert all(abs(taken[s] - t) <= mixing.BLOCK_WORDS for s, t in target.items())
-    words = mixing.mixed_texts(docs).select(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0]
-    assert words == sum(taken.values())
+
+
+def test_mixed_texts_are_whole(docs, texts):
+    target = {r.source: r.target for r in mixing.mix_sources(docs).select("source", "target").distinct().collect()}
+    length = lambda i: len(re.findall(WORD, texts[i]))
+    rows = mixing.mixed_texts(docs).collect()
+    assert all(r.text == texts[r.doc_id] for r in rows)
+    assert max(Counter(r.doc_id for r in rows).values()) <= 3
+    for source, want in target.items():
+        got = sum(length(r.doc_id) for r in rows if r.source == source)
+        assert abs(got - want) <= mixing.BLOCK_WORDS + max(map(length, texts)) / 2
 
 
 def test_highest_quotients(spark):
