@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 PACKED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-MAX_UNPACKED = 64 << 20  # a longer compressed layer is taken for an attack and not searched
+UP_TO_BREAK = re.compile(r"""(?s:.*)[^A-Za-z0-9+/_.=\-"'\x20:%\\]""")  # the last character that no pattern holds
+PIECE = 1 << 20  # bytes of a compressed layer that are read at once
 
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
@@ -82,26 +84,27 @@ def _unescaped(text: str) -> tuple[str, Callable[[int, int], Span]] | None:
     return "".join([*parts, text[at:]]), origin
 
 
-def _unpacked(token: str) -> str | None:
-    """The text that a base64 token holds, decompressed if need be; None if it holds none."""
-    token = token.rstrip("=").translate({45: 43, 95: 47})
-    try:
-        data = base64.b64decode(token + "=" * (-len(token) % 4))
-    except binascii.Error:
-        return None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            unzip = zlib.decompressobj(47)
-            data = unzip.decompress(data, MAX_UNPACKED)
-        except zlib.error:
-            return None
-        if unzip.unconsumed_tail:
-            return None
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def _inflated(data: bytes) -> Iterator[bytes]:
+    unzip = zlib.decompressobj(47)
+    while data and not unzip.eof:
+        yield unzip.decompress(data, PIECE)
+        data = unzip.unconsumed_tail
+    yield unzip.flush()
+
+
+def _decoded(parts: Iterable[bytes]) -> Iterator[str]:
+    """Bytes as text, cut only after characters that no pattern holds, so no match is cut.
+
+    So a piece is as long as the longest run without such a character, if that is longer than the parts.
+    """
+    decoder, held = codecs.getincrementaldecoder("utf-8")(), []
+    for part in parts:
+        new = decoder.decode(part)
+        if cut := UP_TO_BREAK.match(new):
+            yield "".join([*held, cut[0]])
+            held, new = [], new[cut.end():]
+        held.append(new)
+    yield "".join([*held, decoder.decode(b"", True)])
 
 
 def _search(text: str) -> tuple[set[Place], set[tuple[int, str, int]]]:
@@ -126,9 +129,24 @@ def _search(text: str) -> tuple[set[Place], set[tuple[int, str, int]]]:
 
 
 def _unpack(token: str) -> tuple[set[int], set[str]]:
-    """Kinds of credentials in the text that a base64 token holds, and the tokens in that text."""
-    found, tokens = _search(_unpacked(token) or "")
-    return {kind for _, kind, _ in found}, {inside for _, inside, _ in tokens}
+    """Kinds of credentials in the text that a base64 token holds, compressed or not, and the tokens in that text."""
+    token = token.rstrip("=").translate({45: 43, 95: 47})
+    try:
+        data = base64.b64decode(token + "=" * (-len(token) % 4))
+    except binascii.Error:
+        return set(), set()
+    packed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78"
+    for parts in ([_inflated(data)] if packed else []) + [[data]]:  # a plain text can start like a compressed one
+        kinds, inner = set(), set()
+        try:
+            for piece in _decoded(parts):
+                found, tokens = _search(piece)
+                kinds |= {kind for _, kind, _ in found}
+                inner |= {inside for _, inside, _ in tokens}
+        except (zlib.error, UnicodeDecodeError):
+            continue
+        return kinds, inner
+    return set(), set()
 
 
 def _kinds_under(tokens: set[str]) -> dict[str, set[int]]:

@@ -204,6 +204,18 @@ def test_packed_secrets_at_every_place():
     assert [text[a:b] for a, _, b in secrets.all_spans(text)] == [once, once, twice, twice]
 
 
+def test_packed_secrets_in_any_text(monkeypatch):
+    # A made-up credential behind a byte order mark and a no-break space.
+    made_up = "\ufeffuser:\u00a0me\npassword = hunter2hunter2x\n"
+    token = base64.b64encode(made_up.encode()).decode()
+    assert secrets.all_spans(token) == [(0, 0, len(token))]
+    large = "filler, " * (9 << 20) + made_up  # more than 64 MiB
+    assert secrets.all_spans(base64.b64encode(gzip.compress(large.encode(), 1)).decode())
+    token = base64.b64encode(gzip.compress(f"see {token}".encode())).decode()
+    monkeypatch.setattr(secrets, "PIECE", 5)
+    assert secrets.all_spans(token) == [(0, 0, len(token))]
+
+
 def test_held_out_languages(spark):
     rng = random.Random(1)
     words = {"xx": ["kala", "maja", "puu", "laev"], "yy": ["stroom", "huis", "schip", "boom"], "zz": ["nuvola", "casa", "gatto"]}
