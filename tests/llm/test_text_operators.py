@@ -15,6 +15,7 @@ from urllib.parse import quote
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from bidscope.llm import chat, decontaminate, jaccard, language, line_dedup, mixing, quality, secrets, suffix_dedup, tokens
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -140,6 +141,12 @@ def test_mixed_texts_are_whole(docs, texts):
         assert abs(got - want) <= mixing.BLOCK_WORDS + max(map(length, texts)) / 2
 
 
+def test_documents_without_id_stay(spark):
+    rows = [(None, "no id here"), (None, "nor here"), (1, "the same text"), (2, "the same text")]
+    left = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {(r.doc_id, r.text) for r in left.collect()} == {*rows[:3]}
+
+
 def test_highest_quotients(spark):
     votes = {"a": 53, "b": 24, "c": 23}
     rows = spark.createDataFrame([("x", k, v, 7) for k, v in votes.items()], "g string, k string, v long, seats long")
