@@ -28,19 +28,10 @@ from bidscope.plans.workspace import new_run_dir
 
 # How the byte-level tokenizer cuts a text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-# The tokenizer fails on very long white space inside a text.  Cut before the last
-# blank of such a run, where SPLIT cuts as well, it gives the same tokens.
-_LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_BLANK = re.compile(f"[{BLANK}]{{1000,}}")
 STRIDE = 16
-
-
-def _parts(text: str) -> Iterator[str]:
-    at = 0
-    for run in _LONG_BLANKS.finditer(text):
-        if run.end() < len(text):
-            yield text[at:run.end() - 1]
-            at = run.end() - 1
-    yield text[at:]
+SLICE_BYTES = 1 << 20
 
 
 class BytePairs:
@@ -56,13 +47,21 @@ class BytePairs:
         for token, rank in ranks.items():
             self.bytes[rank] = token
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [[i for part in _parts(" " + text) for i in self.tokenizer.encode_ordinary(part)] if len(text) > 10_000
-                else self.tokenizer.encode_ordinary(" " + text) for text in texts]
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a space and the text.
+
+        The tokenizer cannot take very long blanks, so these are cut where SPLIT cuts too.
+        """
+        text = " " + text
+        cuts = [0, len(text)]
+        if len(text) > 10_000:
+            cuts[1:1] = [run.end() - 1 for run in LONG_BLANK.finditer(text) if run.end() < len(text)]
+        return np.concatenate([self.tokenizer.encode_to_numpy(text[start:end], disallowed_special=())
+                               for start, end in zip(cuts, cuts[1:])]).astype(np.int32)
 
 
 class Pieces:
-    """Piece tokenizer that puts a space before the text by itself."""
+    """Piece tokenizer that puts a space before a text by itself."""
 
     def __init__(self, path: str):
         import sentencepiece
@@ -73,8 +72,12 @@ class Pieces:
             bytes([int(piece[3:-1], 16)]) if self.tokenizer.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in zip(ids, map(self.tokenizer.id_to_piece, ids))]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.tokenizer.encode(texts, num_threads=1)
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a space and the text, or none if they do not give the text back byte for byte."""
+        ids = self.tokenizer.encode(text)
+        if b"".join(map(self.bytes.__getitem__, ids)) != b" " + text.encode():
+            ids = []
+        return np.array(ids, np.int32)
 
 
 def gallop(targets: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -117,25 +120,14 @@ def common_ends(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray, fir
             np.sort(np.concatenate([in_b[hit_a], by_b[hit_b]])))
 
 
-def _tokens(tokenizer, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
-    """Token ids of each text, and whether their bytes are those of a space and the text."""
-    ids = tokenizer.encode(texts)
-    spell = tokenizer.bytes.__getitem__
-    return ids, [b"".join(map(spell, found)) == b" " + text.encode() for found, text in zip(ids, texts)]
-
+NONE = np.zeros(0, np.int32)
 
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    first = np.cumsum([0, *map(len, ids)])
-    return np.fromiter((i for found in ids for i in found), np.int32, first[-1]), first
+_tokenizers: dict[tuple[str, str], tuple[BytePairs, Pieces]] = {}
 
 
-_tokenizers: dict[tuple, object] = {}
-
-
-def _cached(kind: type, path: str):
-    if (kind, path) not in _tokenizers:
-        _tokenizers[kind, path] = kind(path)
-    return _tokenizers[kind, path]
+def _encoded(text: str | None, a: BytePairs, b: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    ids = b.encode(text) if text else NONE
+    return (a.encode(text), ids) if len(ids) else (NONE, NONE)
 
 
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -143,14 +135,14 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], path_a: str, path_b: str) -> Iterator[pa.RecordBatch]:
-    a, b = _cached(BytePairs, path_a), _cached(Pieces, path_b)
-    size_a, size_b = (np.array(list(map(len, t.bytes))) for t in (a, b))
-    for batch in tb.slices(batches, "text"):
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        (found_a, same_a), (found_b, same_b) = _tokens(a, texts), _tokens(b, texts)
-        whole = [bool(t) and x and y for t, x, y in zip(texts, same_a, same_b)]
-        ids_a, first_a = _flat([found if ok else [] for found, ok in zip(found_a, whole)])
-        ids_b, first_b = _flat([found if ok else [] for found, ok in zip(found_b, whole)])
+    if (path_a, path_b) not in _tokenizers:
+        _tokenizers[path_a, path_b] = BytePairs(path_a), Pieces(path_b)
+    both = _tokenizers[path_a, path_b]
+    size_a, size_b = (np.array(list(map(len, t.bytes))) for t in both)
+    for batch in tb.slices(batches, "text", SLICE_BYTES):
+        found = [_encoded(text, *both) for text in batch.column("text").to_pylist()]
+        ids_a, ids_b = (np.concatenate([pair[side] for pair in found]) for side in (0, 1))
+        first_a, first_b = (np.cumsum([0, *(len(pair[side]) for pair in found)]) for side in (0, 1))
         # Both sides cover the same bytes, so offsets may run on from document to document.
         at_a, at_b = common_ends(np.cumsum(size_a[ids_a]), first_a, np.cumsum(size_b[ids_b]), first_b)
         first = np.searchsorted(at_a, first_a)
@@ -176,13 +168,22 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         "doc_id long, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>")
 
 
-def _grouped_text(ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[int]) -> str:
+_names: list[str] = []
+
+
+def _grouped_text(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> str:
     """Groups as ``a1,a2|b1;a3|b2,b3``."""
-    text_a, text_b = list(map(str, ids_a)), list(map(str, ids_b))
-    starts_a, starts_b = [0, *ends_a], [0, *ends_b]
-    return ";".join([
-        f"{text_a[i]}|{text_b[k]}" if j - i == m - k == 1 else f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}"
-        for i, j, k, m in zip(starts_a, ends_a, starts_b, ends_b)])
+    top = max(a.max(initial=0), b.max(initial=0))
+    _names.extend(f"{i}{mark}" for i in range(len(_names) // 3, top + 1) for mark in ",|;")
+    marked_a, marked_b = 3 * a, 3 * b
+    marked_a[ends_a - 1] += 1
+    marked_b[ends_b - 1] += 2
+    # A group's a ids stand after all b ids of earlier groups, its b ids after its own a ids.
+    sizes_a, sizes_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)
+    order = np.empty(len(a) + len(b), np.int32)
+    order[np.arange(len(a)) + np.repeat(ends_b - sizes_b, sizes_a)] = marked_a
+    order[np.arange(len(b)) + np.repeat(ends_a, sizes_b)] = marked_b
+    return "".join(map(_names.__getitem__, order.tolist()))[:-1]
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +191,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests, pairs = [], []
         for row in zip(*(batch.column(c) for c in ("a_ids", "b_ids", "a_ends", "b_ends"))):
             a, b, ends_a, ends_b = (x.values.to_numpy() for x in row)
-            text = _grouped_text(a.tolist(), b.tolist(), ends_a.tolist(), ends_b.tolist())
+            text = _grouped_text(a, b, ends_a, ends_b)
             digests.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
             pairs.append(np.unique(a[ends_a - 1].astype(np.int64) << 32 | b[ends_b - 1], return_counts=True))
         first = np.cumsum([0, *(len(codes) for codes, _ in pairs)])
@@ -215,8 +216,9 @@ def alignment_summary(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     links are kept in a table in the session's shared folder.
     """
     folder = new_run_dir(docs.sparkSession, "alignment")
-    aligned_tokens(docs, path_a, path_b).mapInArrow(
-        _summaries, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string,"
+    # Summed up where they are made, because the tokens are larger than the texts.
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _summaries(_aligned(batches, path_a, path_b)), "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string,"
                     " links array<struct<a:int,b:int,n:int>>"
     ).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     kept = docs.sparkSession.read.parquet(folder)

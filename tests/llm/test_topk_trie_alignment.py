@@ -104,21 +104,23 @@ def test_galloping_finds_every_place():
 
 def test_alignment_of_two_tokenizers(spark):
     folder = os.environ["TOKENIZER_DIR"]
+    from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 
     reader = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     reader.encode_special_tokens = True
-    pieces = alignment.Pieces(os.path.join(folder, "piece_bpe_32k.model"))
+    model = os.path.join(folder, "piece_bpe_32k.model")
+    pieces, whole = alignment.Pieces(model), SentencePieceProcessor(model_file=model)
     ranks = alignment.BytePairs(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     texts = ["Notwithstanding the über-tokenizer's 1234 quirks.", "中文 и кириллица 🙂🙂", "  two  blanks \n\n", " ", "", None,
              "<|endoftext|></s> is text", "a\x00b", "again again again", "again again again",
-             "x" + " " * 30_000 + "y" + "\n" * 30_000, "word " * 5000]
+             "a\u3000 \n b\x1c.\x1c\xa0c  d\r\n e", "x" + " " * 30_000 + "y" + "\n" * 30_000, "word " * 5000]
     rows = [(i if i != 3 else None, t, "x", 1) for i, t in enumerate(texts)] + [(1, "repeated id", "x", 1)]
 
     want, links = [], Counter()
     for doc, text, *_ in rows:
         ids_a = reader.encode(" " + text, add_special_tokens=False).ids if text else []
-        ids_b = pieces.encode([text])[0] if text else []
+        ids_b = whole.encode(text) if text else []
         spelled = b"".join(pieces.bytes[b] for b in ids_b)
         if text and (spelled != b" " + text.encode() or b"".join(ranks.bytes[a] for a in ids_a) != spelled):
             ids_a, ids_b = [], []
