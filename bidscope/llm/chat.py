@@ -53,40 +53,61 @@ def _instruction() -> Column:
                    _turn(1, "assistant", _field("output")))
 
 
-# Field paths of a record, names in order, and how its turns are read.
+# The field paths that make up a layout, and how its turns are read.  Records that hold more fields match
+# too, so of two layouts that share fields the one with more of them stands first.
 LAYOUTS = {
-    "OBJECT<role, text, turn>": lambda: F.array(_turn(_field("turn", "long"), _field("role"), _field("text"))),
-    "OBJECT<prompt, response>": lambda: F.array(
+    ("role", "text", "turn"): lambda: F.array(_turn(_field("turn", "long"), _field("role"), _field("text"))),
+    ("messages.content", "messages.role"): lambda: _messages("messages", "role", "content"),
+    ("conversations.from", "conversations.value"): _speakers,
+    ("input", "instruction", "output"): _instruction,
+    ("instruction", "output"): _instruction,
+    ("prompt", "response"): lambda: F.array(
         _turn(0, "user", _field("prompt")), _turn(1, "assistant", _field("response"))),
-    "OBJECT<instruction, output>": _instruction,
-    "OBJECT<input, instruction, output>": _instruction,
-    "OBJECT<messages: ARRAY<OBJECT<content, role>>>": lambda: _messages("messages", "role", "content"),
-    "OBJECT<conversations: ARRAY<OBJECT<from, value>>>": _speakers,
 }
-FIELDS = {"role", "text", "turn", "prompt", "response", "instruction", "input", "output", "messages", "conversations"}
+FIELDS = {path.split(".")[0] for paths in LAYOUTS for path in paths}
 
 
-def field_paths(record: Column) -> Column:
-    """The nested field names of a variant value, without the types of its leaves."""
-    return F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT|ARRAY)[A-Z]+(\([0-9,]+\))?", "")
+def _holds(path: str) -> Column:
+    """Whether ``_record`` has a field, null or not; after a dot, one of the objects in a list."""
+    name, _, inner = path.partition(".")
+    found = F.try_variant_get(F.col("_record"), f"$.{name}", "variant")
+    return F.schema_of_variant(found).rlike(rf"^ARRAY<OBJECT<(.*, )?{inner}: ") if inner else found.isNotNull()
+
+
+def _fingerprint(paths: tuple[str, ...]) -> Column:
+    """Hash of those of ``paths`` that ``_record`` has."""
+    return F.xxhash64(F.concat_ws(",", *[F.when(_holds(path), path) for path in paths]))
+
+
+def _records(records: DataFrame, conv_id: str, record: Column | None) -> DataFrame:
+    row = F.to_variant_object(F.struct(*[c for c in records.columns if c in FIELDS])) if record is None else record
+    known = records.select(F.col(conv_id).alias("conv_id"), row.alias("_record"))
+    matches = [F.when(_fingerprint(paths) == F.xxhash64(F.lit(",".join(paths))), at) for at, paths in enumerate(LAYOUTS)]
+    return known.withColumn("_layout", F.coalesce(*matches))
 
 
 def canonical_turns(records: DataFrame, conv_id: str = "conv_id", record: Column | None = None) -> DataFrame:
     """Turns ``(conv_id, turn, role, text)`` of records in any of ``LAYOUTS``.
 
-    A record is the row's columns, those that no layout knows left out, or the
-    variant ``record`` (for JSON lines: ``parse_json``).  Null texts and roles
-    are empty, and a record of unknown layout has no turns (:func:`field_paths`
-    names it).
+    A record is the row's columns, or the variant ``record`` (for JSON lines:
+    ``parse_json``); fields that its layout does not name are ignored.  Null
+    texts and roles are empty.  :func:`unread_records` gives the records of no
+    known layout.
     """
-    row = F.to_variant_object(F.struct(*[c for c in records.columns if c in FIELDS])) if record is None else record
-    known = records.select(F.col(conv_id).alias("conv_id"), row.alias("_record"))
-    known = known.withColumn("_print", F.xxhash64(field_paths(F.col("_record"))))
-    turns = F.coalesce(*[F.when(F.col("_print") == F.xxhash64(F.lit(paths)), read()) for paths, read in LAYOUTS.items()])
-    return known.select("conv_id", F.inline(turns)).select(
+    turns = F.coalesce(*[F.when(F.col("_layout") == at, read()) for at, read in enumerate(LAYOUTS.values())])
+    return _records(records, conv_id, record).select("conv_id", F.inline(turns)).select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def unread_records(records: DataFrame, conv_id: str = "conv_id", record: Column | None = None) -> DataFrame:
+    """Records that :func:`canonical_turns` cannot read: ``(conv_id, record, fields)``.
+
+    ``record`` is the record as JSON and ``fields`` the type that it has.
+    """
+    return _records(records, conv_id, record).where(F.col("_layout").isNull()).select(
+        "conv_id", F.to_json("_record").alias("record"), F.schema_of_variant("_record").alias("fields"))
+
+
 def escape(text: Column) -> Column:
     r"""Put a backslash into control strings: ``</s>`` becomes ``<\/s>``, and that ``<\\/s>``."""
     return F.regexp_replace(text, _HEAD + r"(\\*)" + _REST, r"$1\\$2")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.llm import textbytes as tb
-from bidscope.llm.native import documents, saved
+from bidscope.llm.native import documents, keeping_columns, saved
 
 WIDTH = 10
 PART_BYTES = 32 << 20
@@ -143,12 +143,24 @@ def drop_hits(text: str | None, hits: list[list[int]]) -> str | None:
     return b"".join([*kept, raw[at:]]).decode()
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        texts = map(drop_hits, batch.column(at).to_pylist(), batch.column("hits").to_pylist())
+        yield batch.set_column(at, "text", pa.array(texts, pa.string()))
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, spans_only: bool = False, **options) -> DataFrame:
-    """Remove documents that hold benchmark windows, or only the words inside them."""
-    found = find_contamination(docs, benchmark, **options)
-    if spans_only:
-        return found.withColumn("text", F.udf(drop_hits)("text", "hits")).select(*docs.columns)
-    return found.where("n_hit = 0").select(*docs.columns)
+    """Remove documents that hold benchmark windows, or only the words inside them.
+
+    All columns of ``docs`` stay as they are, whatever their names.
+    """
+
+    def clean(packed: DataFrame) -> DataFrame:
+        found = find_contamination(packed, benchmark, **options)
+        return found.mapInArrow(_cut, found.schema) if spans_only else found.where("n_hit = 0")
+
+    return keeping_columns(docs, ["text"], clean)
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidscope.llm.native import documents, saved, text_of, words_of
+from bidscope.llm.native import documents, keeping_columns, saved, text_of, words_of
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -174,9 +174,13 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
 
     Documents are taken whole or not at all.
     """
-    mixed = mix_sources(docs, whole=True, **options).where("taken > 0")
-    times = F.col("repeats") + F.when(F.col("part") > 0, 1).otherwise(0)
-    return mixed.withColumn("text", F.explode(F.array_repeat("text", times.cast("int")))).select(*docs.columns)
+
+    def taken(packed: DataFrame) -> DataFrame:
+        mixed = mix_sources(packed, whole=True, **options).where("taken > 0")
+        times = F.col("repeats") + F.when(F.col("part") > 0, 1).otherwise(0)
+        return mixed.withColumn("text", F.explode(F.array_repeat("text", times.cast("int"))))
+
+    return keeping_columns(docs, ["doc_id", "text", "source"], taken)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

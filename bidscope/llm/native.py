@@ -46,6 +46,20 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def keeping_columns(docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to the columns it uses, and give back those of ``docs``, in order.
+
+    All others travel in one struct, so that no column that ``step`` adds can take their names.
+    """
+    aside = "_aside"
+    while aside in docs.columns:
+        aside += "_"
+    others = [c for c in docs.columns if c not in used]
+    packed = docs.select(*[c for c in docs.columns if c in used],
+                         F.struct(*[docs[f"`{c}`"] for c in others] or [F.lit(0).alias("none")]).alias(aside))
+    return step(packed).select(*[F.col(aside).getField(c).alias(c) if c in others else c for c in docs.columns])
+
+
 BROADCAST_ROWS = 1 << 21
 
 

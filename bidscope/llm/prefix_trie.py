@@ -155,7 +155,6 @@ def _burst(texts: DataFrame, container: int) -> DataFrame:
     ``at`` is the depth of the head.  A conversation that ends where its
     container bursts belongs to no container any more (``head`` is null).
     """
-    texts = texts.select("*", F.lit(ROOT).alias("head"), F.lit(0).alias("at"))
     while True:
         large = saved(texts.where(F.col("head").isNotNull()).groupBy("head").count()
                       .where(F.col("count") > container).select("head", F.lit(True).alias("bursts")))
@@ -228,7 +227,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, contai
     ends = paths.select(end, "conv_id").repartition("end").sortWithinPartitions("end", "conv_id").mapInArrow(
         lambda b: _batches(_ends(_rows(b)), ENDS), "end binary, conv_id long, n_convs long, ends_sha256 string")
     # Equal conversations go on as one row, that of their smallest id.
-    texts = _burst(saved(ends.join(paths, "conv_id")), container)
+    texts = _burst(saved(ends.join(paths, "conv_id").select(
+        "*", F.lit(ROOT).alias("head"), F.lit(0).alias("at"))), container)
 
     swept = saved(texts.where(F.col("head").isNotNull()).repartition("head").sortWithinPartitions("head", "nodes").select(
         "head", "at", "nodes", "words", "conv_id", "n_convs", "ends_sha256").mapInArrow(

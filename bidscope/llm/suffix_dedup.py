@@ -188,7 +188,7 @@ def _sort_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tb.slices(batches, "text"):
         kept, removed, runs = [], [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
             raw, at, parts, n = text.encode(), 0, [], 0
             for span in sorted(spans, key=lambda s: s["start"]):
                 if span["start"] > at or not at:
@@ -238,7 +238,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     docs = docs.drop("kept", "n_removed", "n_spans").withColumn("text", text_of())
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    spans = saved(repeated_spans(rows, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = saved(repeated_spans(rows, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
     ids = small_side(spans.select("doc_id"))
     zero = F.lit(0).cast("long")
     whole = docs.select("*", F.encode("text", "UTF-8").alias("kept"), zero.alias("n_removed"), zero.alias("n_spans"))
