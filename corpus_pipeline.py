@@ -7,20 +7,28 @@ written as Parquet and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidscope.llm.decontaminate import decontaminate
 from bidscope.llm.jaccard import similarity_classes
 from bidscope.llm.language import UNKNOWN, identify_languages
 from bidscope.llm.mixing import mixed_texts
-from bidscope.llm.native import documents
+from bidscope.llm.native import documents, keeping_columns
 from bidscope.llm.tokens import encode_documents
 from bidscope.plans.workspace import new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents with text in some language, and label them with the one identified."""
-    found = identify_languages(docs).where(f"lang_pred != '{UNKNOWN}'")
-    return found.withColumn("lang", found["lang_pred"]).select(*docs.columns)
+    """Drop documents without a letter, and label the others with the language identified.
+
+    Where no label teaches a language, documents keep what they have.
+    """
+
+    def labelled(packed: DataFrame) -> DataFrame:
+        found = identify_languages(packed).where(F.col("text").rlike(r"\p{L}"))
+        return found.withColumn("lang", F.when(F.col("lang_pred") == UNKNOWN, F.col("lang")).otherwise(F.col("lang_pred")))
+
+    return keeping_columns(docs, ["doc_id", "text", "lang"], labelled)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
