@@ -11,9 +11,11 @@ executor recomputes at most one round.  The loop ends when the edges form a
 star forest: every vertex has at most one parent and no parent has a
 parent.  Each star's centre is then the smallest id of its component.
 
-Nothing is collected: a giant component (a placeholder id shared by many
-devices) stays a set of rows spread over all tasks, and the per-vertex
-minimum is a partial aggregation, so a hub vertex never lands in one task.
+A placeholder id shared by many devices makes a hub and a giant component.
+Both stay spread over all tasks: per-vertex minima are partial aggregations,
+and edges of vertices that would fill a task are not shuffled by them (see
+:mod:`bidscope.operators.skew`).  The driver sees only counts and those few
+vertices.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.operators.identity import with_ids
+from bidscope.operators.skew import frequent_keys, join_frequent, task_share
 
 
 def identity_vertices(log: DataFrame) -> DataFrame:
@@ -46,23 +49,21 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def _min_smaller_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("src").alias("_u")).agg(F.min("dst").alias("_m"))
+def _smallest_neighbour(edges: DataFrame, key: str) -> DataFrame:
+    return edges.groupBy(F.col("src").alias(key)).agg(F.min("dst").alias("_m"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     # Each vertex u links its larger neighbours v to m(u), the smallest of u
     # and its neighbours.  Larger neighbours of u are the src of edges into u.
-    m = _min_smaller_neighbour(edges)
-    joined = edges.join(m, edges["dst"] == m["_u"], "left")
+    joined = join_frequent(edges, _smallest_neighbour(edges, "dst"), "dst", "left", hubs)
     return joined.select("src", F.coalesce(F.col("_m"), F.col("dst")).alias("dst")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     # Each vertex u links itself and its smaller neighbours to m(u), the
     # smallest of them.  Both links of an edge come out of one pass.
-    m = _min_smaller_neighbour(edges)
-    joined = edges.join(m, edges["src"] == m["_u"], "inner")
+    joined = join_frequent(edges, _smallest_neighbour(edges, "src"), "src", "inner", hubs)
     links = F.array(
         F.struct(F.col("src").alias("src"), F.col("_m").alias("dst")),
         F.struct(F.col("dst").alias("src"), F.col("_m").alias("dst")),
@@ -74,8 +75,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _violations(edges: DataFrame) -> int:
-    """Number of vertices that break the star-forest shape."""
+def _shape(edges: DataFrame, total: int) -> tuple[int, int, list[int]]:
+    """Vertices that break the star-forest shape, edges, and hubs: vertices with a task's share of ``total`` edges."""
     as_child = edges.select(F.col("src").alias("v"), F.col("dst").alias("p"), F.lit(1).alias("c"))
     as_parent = edges.select(F.col("dst").alias("v"), F.lit(None).cast("long").alias("p"),
                              F.lit(0).alias("c"))
@@ -83,9 +84,12 @@ def _violations(edges: DataFrame) -> int:
         (F.min("p") != F.max("p")).alias("many_parents"),
         (F.max("c") == 1).alias("is_child"),
         (F.min("c") == 0).alias("is_parent"),
+        F.sum("c").alias("parents"), F.count(F.lit(1)).alias("degree"),
     )
     bad = F.coalesce(F.col("many_parents"), F.lit(False)) | (F.col("is_child") & F.col("is_parent"))
-    return per_vertex.agg(F.count_if(bad)).first()[0]
+    hub = F.col("degree") > total * task_share(edges)
+    found = per_vertex.agg(F.count_if(bad), F.sum("parents"), F.collect_list(F.when(hub, F.col("v")))).first()
+    return found[0], found[1] or 0, found[2]
 
 
 def _require_checkpoint_dir(edges: DataFrame) -> None:
@@ -101,37 +105,41 @@ def _require_checkpoint_dir(edges: DataFrame) -> None:
             "to a folder every executor can reach")
 
 
-def _peel_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _peel_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame, list[int], int]:
     """Split off vertices with a single neighbour that itself has several.
 
-    Returns ``(leaves, core)``: ``leaves`` is ``(leaf, anchor)`` and ``core``
-    the edges between the remaining vertices.  In an id graph most ids are
-    seen only next to one other id, so the rounds then move a fraction of
-    the edges.  Degree and neighbour come from one partial aggregation.
+    Returns ``(leaves, core, hubs, n)``: ``leaves`` is ``(leaf, anchor)``,
+    ``core`` the edges between the remaining vertices, ``hubs`` the vertices
+    with a task's share of the ``n`` edges.  In an id graph most ids are seen
+    only next to one other id, so the rounds then move a fraction of the
+    edges.  Degree and neighbour come from one partial aggregation.
     """
     ends = edges.select(F.col("src").alias("v"), F.col("dst").alias("n")).unionByName(
         edges.select(F.col("dst").alias("v"), F.col("src").alias("n")))
-    info = ends.groupBy("v").agg(F.count(F.lit(1)).alias("deg"), F.min("n").alias("n"))
+    info = ends.groupBy("v").agg(F.count(F.lit(1)).alias("deg"), F.min("n").alias("n")).checkpoint()
+    total = edges.count()
+    hubs = [r.v for r in info.where(F.col("deg") > max(1, total * task_share(edges))).select("v").collect()]
     single = info.where(F.col("deg") == 1).select(F.col("v").alias("leaf"), F.col("n").alias("anchor"))
     anchors = info.where(F.col("deg") > 1).select(F.col("v").alias("anchor"))
-    leaves = single.join(anchors, "anchor", "left_semi").checkpoint()
-    core = (
-        edges.join(leaves.select(F.col("leaf").alias("src")), "src", "left_anti")
-        .join(leaves.select(F.col("leaf").alias("dst")), "dst", "left_anti")
-        .select("src", "dst")
-        .checkpoint()
-    )
-    return leaves, core
+    leaves = join_frequent(single, anchors, "anchor", "left_semi", hubs).checkpoint()
+    core = edges
+    for end in ("src", "dst"):
+        core = join_frequent(core, leaves.select(F.col("leaf").alias(end)), end, "left_anti", hubs)
+    return leaves, core.select("src", "dst").checkpoint(), hubs, total
 
 
-def _star_rounds(edges: DataFrame) -> DataFrame:
-    """Labels ``(id, component)`` of every vertex on ``edges`` (canonical)."""
+def _star_rounds(edges: DataFrame, total: int) -> DataFrame:
+    """Labels ``(id, component)`` of every vertex on ``edges`` (canonical, at most ``total``)."""
     e = edges
-    while _violations(e):
+    while True:
+        # A step adds no edge to the larger end of others, so the hubs hold for both steps.
+        bad, total, hubs = _shape(e, total)
+        if not bad:
+            break
         # Each star step reads its input twice (edges and per-vertex minima),
         # so both read a checkpoint instead of recomputing the step before.
-        e = _large_star(e).checkpoint()
-        e = _small_star(e).checkpoint()
+        e = _large_star(e, hubs).checkpoint()
+        e = _small_star(e, hubs).checkpoint()
     children = e.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     roots = e.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
     return children.unionByName(roots)
@@ -146,18 +154,16 @@ def numbered_components(edges: DataFrame) -> DataFrame:
     core label and its smallest leaf.
     """
     _require_checkpoint_dir(edges)
-    leaves, core = _peel_leaves(_canonical(edges).checkpoint())
+    leaves, core, hubs, total = _peel_leaves(_canonical(edges).checkpoint())
     # An anchor whose neighbours were all peeled is a component of its own.
     own = leaves.select(F.col("anchor").alias("id"), F.col("anchor").alias("component"))
-    anchored = _star_rounds(core).unionByName(own).groupBy("id").agg(F.min("component").alias("component"))
-    attached = leaves.join(anchored, leaves["anchor"] == anchored["id"], "inner").select(
+    anchored = _star_rounds(core, total).unionByName(own).groupBy("id").agg(F.min("component").alias("component"))
+    attached = join_frequent(leaves, anchored.withColumnRenamed("id", "anchor"), "anchor", "inner", hubs).select(
         F.col("leaf").alias("id"), "component")
-    smallest_leaf = attached.groupBy("component").agg(F.min("id").alias("_leaf"))
-    return (
-        anchored.unionByName(attached)
-        .join(smallest_leaf, "component", "left")
-        .select("id", F.least("component", F.coalesce("_leaf", "component")).alias("component"))
-    )
+    labels = anchored.unionByName(attached.withColumn("leaf", F.col("id")), allowMissingColumns=True).checkpoint()
+    smallest_leaf = labels.groupBy("component").agg(F.min("leaf").alias("_leaf"))
+    return join_frequent(labels, smallest_leaf, "component", "inner", frequent_keys(labels, "component")[0]).select(
+        "id", F.least("component", F.coalesce("_leaf", "component")).alias("component"))
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -172,13 +178,15 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     names = ends if vertices is None else ends.unionByName(vertices.select("id"))
     # The checkpoint fixes the numbers, which a recomputation could deal anew.
     names = names.distinct().select("id", F.monotonically_increasing_id().alias("n")).checkpoint()
-    src, dst = (names.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n")) for c in ("src", "dst"))
-    numbered = edges.where("src != dst").join(src, "src").join(dst, "dst").select(
-        F.col("src_n").alias("src"), F.col("dst_n").alias("dst"))
-    labels = numbered_components(numbered).withColumnRenamed("id", "n")
-    labelled = names.join(labels, "n", "left").select("id", F.coalesce("component", "n").alias("_c"))
+    numbered = edges.where("src != dst").select("src", "dst")
+    for end, frequent in zip(("src", "dst"), frequent_keys(numbered, "src", "dst")):
+        number = names.select(F.col("id").alias(end), F.col("n").alias(f"{end}_n"))
+        numbered = join_frequent(numbered, number, end, "inner", frequent)
+    labels = numbered_components(numbered.select(F.col("src_n").alias("src"), F.col("dst_n").alias("dst")))
+    labelled = names.join(labels.withColumnRenamed("id", "n"), "n", "left").select(
+        "id", F.coalesce("component", "n").alias("_c")).checkpoint()
     smallest = labelled.groupBy("_c").agg(F.min("id").alias("component"))
-    return labelled.join(smallest, "_c").select("id", "component")
+    return join_frequent(labelled, smallest, "_c", "inner", frequent_keys(labelled, "_c")[0]).select("id", "component")
 
 
 def identity_components(log: DataFrame) -> DataFrame:

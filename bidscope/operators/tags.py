@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bidscope.functions.geohash import with_geohash
 from bidscope.functions.text import not_blank, parse_double, utf16_length
 from bidscope.operators.identity import TIGHT_BOX, ids_column, identified, in_box
+from bidscope.operators.skew import look_up
 from bidscope.schema import ID_COLUMNS
 
 # Keyword pieces are kept when 3 to 8 UTF-16 code units long.
@@ -68,10 +69,6 @@ def keyword_pieces() -> Column:
     return F.filter(pieces, lambda w: utf16_length(w).between(KEYWORD_MIN_UNITS, KEYWORD_MAX_UNITS))
 
 
-def _dict_side(dictionary: DataFrame) -> DataFrame:
-    return dictionary.select(F.col("appid").alias("_dict_appid"), F.col("name").alias("_dict_name"))
-
-
 def _spread_key(key: Column, df: DataFrame) -> Column:
     """``key``, or where it is null a text that differs from row to row.
 
@@ -81,25 +78,19 @@ def _spread_key(key: Column, df: DataFrame) -> Column:
     return F.coalesce(key, F.concat(F.lit("\n"), F.xxhash64(df["sessionid"]).cast("string")))
 
 
-def lookup_app_name(log: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``app_name``: the tag-mode dictionary name of ``appid``, or the id itself when unlisted."""
-    d = _dict_side(dictionary)
-    joined = log.join(d, log["appid"] == d["_dict_appid"], "left")
-    name = F.when(F.col("_dict_appid").isNotNull(), F.col("_dict_name")).otherwise(F.col("appid"))
-    return joined.withColumn("app_name", name).drop("_dict_appid", "_dict_name")
+def lookup_app_name(log: DataFrame, dictionary: DataFrame, key: str = "appid") -> DataFrame:
+    """Add ``app_name``: the tag-mode dictionary name of the id in ``key``, or the id itself when unlisted."""
+    names = dictionary.select(F.col("appid").alias(key), F.struct("name").alias("_entry"))
+    name = F.when(F.col("_entry").isNotNull(), F.col("_entry.name")).otherwise(F.col(key))
+    return look_up(log, names, key).withColumn("app_name", name).drop("_entry")
 
 
 def _with_app_tag(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``_app_tag``: APP + logged name, else the dictionary name of the id, else the id."""
-    d = _dict_side(dictionary)
-    unnamed = F.when(~not_blank("appname"), F.col("appid"))
-    joined = log.join(d, _spread_key(unnamed, log) == d["_dict_appid"], "left")
-    tag = (
-        F.when(not_blank("appname"), F.concat(F.lit("APP"), F.col("appname")))
-        .when(not_blank("appid"),
-              F.when(F.col("_dict_appid").isNotNull(), F.col("_dict_name")).otherwise(F.col("appid")))
-    )
-    return joined.withColumn("_app_tag", tag).drop("_dict_appid", "_dict_name")
+    unnamed = F.when(~not_blank("appname") & not_blank("appid"), F.col("appid"))
+    tag = F.when(not_blank("appname"), F.concat(F.lit("APP"), F.col("appname"))).otherwise(F.col("app_name"))
+    return lookup_app_name(log.withColumn("_unnamed", unnamed), dictionary, "_unnamed").withColumn(
+        "_app_tag", tag).drop("_unnamed", "app_name")
 
 
 def _explode_tags(df: DataFrame, tags: Column, key: str = "sessionid") -> DataFrame:
