@@ -8,7 +8,7 @@ meant to be written as a new snapshot, never over the snapshot it read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Qualifier under which a profile's tag text is stored.
@@ -77,13 +77,18 @@ def refresh_profiles(cells: DataFrame, profile_text: DataFrame, written_at=None)
 _PAIR = r"(?s)\G(.*?):([0-9]{1,18})(?:,|\z)"
 
 
+def tag_pairs(text: Column) -> Column:
+    """The pairs ``(tag, weight)`` of a tag text, both as text."""
+    tags, weights = (F.regexp_extract_all(text, F.lit(_PAIR), F.lit(k)) for k in (1, 2))
+    return F.arrays_zip(tags.alias("tag"), weights.alias("weight"))
+
+
 def stored_profile_tags(cells: DataFrame) -> DataFrame:
     """The current tag texts as rows ``(row_key, tag, weight)``; a tag listed twice is summed.
 
     What follows the last complete pair of a text is left out.
     """
     current = current_cells(cells.where(F.col("qualifier") == F.lit(USER_TAGS)))
-    tags, weights = (F.regexp_extract_all("value", F.lit(_PAIR), F.lit(k)) for k in (1, 2))
-    pairs = current.select("row_key", F.explode(F.arrays_zip(tags.alias("tag"), weights.alias("weight"))).alias("_p"))
+    pairs = current.select("row_key", F.explode(tag_pairs(F.col("value"))).alias("_p"))
     return pairs.groupBy("row_key", F.col("_p.tag").alias("tag")).agg(
         F.sum(F.col("_p.weight").cast("long")).alias("weight"))

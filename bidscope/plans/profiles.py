@@ -8,8 +8,10 @@ from bidscope.operators import audience as A
 from bidscope.operators import graph as G
 from bidscope.operators import profiles as P
 from bidscope.operators import store as S
+from bidscope.operators.wide_profiles import profile_cells
 from bidscope.plans import inputs
 from bidscope.plans.workspace import new_run_dir
+from bidscope.sinks import profile_store
 from bidscope.sinks.files import write_snapshot
 from bidscope.sources.tables import table_path
 
@@ -157,3 +159,26 @@ def merge_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         inputs.log(spark, tables_dir), inputs.dict_tags(spark, tables_dir), inputs.stop(spark, tables_dir),
         S.stored_profile_tags(inputs.cells(spark, tables_dir))).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def user_profiles_cells(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Profiles of any size, written as a new snapshot of numbered cells and read back."""
+    run = new_run_dir(spark, "profile-cells")
+    path = write_snapshot(profile_cells(_written_profiles(spark, tables_dir, run)), store_dir or f"{run}/cells")
+    return spark.read.parquet(path)
+
+
+def update_profile_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply removal requests and then the log's profiles to a bucketed store; returns its current view.
+
+    Without ``store_dir`` a new store is made of the table of cells.  Only
+    buckets that change are written, and the worn ones are compacted.
+    """
+    run = new_run_dir(spark, "profile-store")
+    if store_dir is None:
+        store_dir = f"{run}/store"
+        profile_store.create_store(inputs.cells(spark, tables_dir), store_dir)
+    profile_store.remove_cells(spark, store_dir, inputs.removals(spark, tables_dir))
+    profile_store.upsert_texts(spark, store_dir, P.format_profiles(_written_profiles(spark, tables_dir, run)))
+    profile_store.compact_store(spark, store_dir, most_files=8)
+    return S.current_cells(profile_store.read_store(spark, store_dir)).select("row_key", "qualifier", "value")
