@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bidscope.operators.identity import identified, ids_column
 from bidscope.operators.profiles import event_profiles
+from bidscope.operators.skew import frequent_keys, join_frequent
 
 IMPRESSION, CLICK = 2, 3  # values of requestmode
 
@@ -62,11 +63,39 @@ def channel_reach(log: DataFrame, components: DataFrame) -> DataFrame:
         F.try_divide(F.col("_seen"), F.col("reach")).alias("frequency"))
 
 
+def clickers(log: DataFrame, components: DataFrame) -> DataFrame:
+    """Profiles that clicked an ad at least once: ``(profile_id)``."""
+    return event_profiles(log.where(_effective(CLICK)), components).select("profile_id").distinct()
+
+
 def tag_audiences(log: DataFrame, profiles: DataFrame, components: DataFrame) -> DataFrame:
     """Profiles that carry each tag with a weight, and how many of them ever clicked: ``(tag, profiles, clickers)``."""
-    clicked = event_profiles(log.where(_effective(CLICK)), components).select("profile_id").distinct().withColumn(
-        "_clicked", F.lit(1))
+    clicked = clickers(log, components).withColumn("_clicked", F.lit(1))
     return (
         profiles.where("weight > 0").join(clicked, "profile_id", "left")
         .groupBy("tag").agg(F.count(F.lit(1)).alias("profiles"), F.count("_clicked").alias("clickers"))
     )
+
+
+def lookalike_profiles(profiles: DataFrame, clicked: DataFrame) -> DataFrame:
+    """How much profiles that never clicked resemble those in ``clicked``: ``(profile_id, score)``.
+
+    ``profiles (profile_id, tag, weight)`` is read three times, so it should be
+    a written table.  A tag counts when its weight is above 0.  Its score is the
+    share of clickers among its profiles, drawn towards the share ``s`` among
+    all: ``(c + s) / (c + n)`` with ``c`` clickers and ``n`` others.  A profile
+    has the average of its tags' scores, and ``s`` if it has no tag.
+    """
+    marked = profiles.groupBy("profile_id").agg(F.lit(1).alias("_")).join(
+        clicked.withColumn("clicked", F.lit(True)), "profile_id", "left").select(
+        "profile_id", F.coalesce("clicked", F.lit(False)).alias("clicked")).checkpoint()
+    share = marked.agg(F.coalesce(F.avg(F.col("clicked").cast("double")), F.lit(0.0))).first()[0]
+    tags = profiles.where("weight > 0").select("profile_id", "tag").join(marked, "profile_id")
+    scores = tags.groupBy("tag").agg(
+        ((F.count_if("clicked") + F.lit(share)) / F.count(F.lit(1))).alias("_score"))
+    # Some tags are on most profiles, so their rows are not moved by tag.
+    others = tags.where("NOT clicked").select("profile_id", "tag")
+    scored = join_frequent(others, scores, "tag", "inner", frequent_keys(others, "tag")[0])
+    average = scored.groupBy("profile_id").agg(F.avg("_score").alias("score"))
+    return marked.where("NOT clicked").join(average, "profile_id", "left").select(
+        "profile_id", F.coalesce("score", F.lit(share)).alias("score"))

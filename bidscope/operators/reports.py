@@ -28,7 +28,8 @@ KPI_INPUT_COLUMNS = [
 ]
 
 
-def _counts(raw_rule: str, strict: bool) -> list[Column]:
+def counts(raw_rule: str, strict: bool) -> list[Column]:
+    """The sums that a funnel report is made of; those of several parts can be added."""
     c = F.col
     request = c("requestmode") == 1
     billed = (c("iseffective") == 1) & (c("isbilling") == 1)
@@ -56,7 +57,8 @@ def _rate(num: str, den: str, strict: bool) -> Column:
     return F.when(F.col(den) == 0, fallback).otherwise(ratio)
 
 
-def _metrics(strict: bool) -> list[Column]:
+def metrics(strict: bool) -> list[Column]:
+    """The eleven metrics from the sums of :func:`counts`."""
     return [
         F.col("rawrequest"), F.col("validrequest"), F.col("adrequest"), F.col("joinbidding"),
         F.col("succbidding"),
@@ -82,8 +84,8 @@ def kpi_report(
     """
     return (
         log.groupBy(*keys)
-        .agg(*_counts(raw_rule, strict))
-        .select(*[F.col(k) for k in keys], *_metrics(strict))
+        .agg(*counts(raw_rule, strict))
+        .select(*[F.col(k) for k in keys], *metrics(strict))
     )
 
 
@@ -173,11 +175,11 @@ def kpi_by_app(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     log is summed per app before it meets the dictionary, so a hot app is one
     row by then.
     """
-    counts = log.groupBy("appname", "appid").agg(*_counts(RAW_REACHED_NODE, False))
-    sums = [F.sum(c).alias(c) for c in counts.columns if c not in ("appname", "appid")]
+    per_app = log.groupBy("appname", "appid").agg(*counts(RAW_REACHED_NODE, False))
+    sums = [F.sum(c).alias(c) for c in per_app.columns if c not in ("appname", "appid")]
     report = (
-        join_app_dictionary(counts, dictionary).groupBy("appname", "appid", "dict_name").agg(*sums)
-        .select("appname", "dict_name", *_metrics(False))
+        join_app_dictionary(per_app, dictionary).groupBy("appname", "appid", "dict_name").agg(*sums)
+        .select("appname", "dict_name", *metrics(False))
     )
     return report.select(app_label(F.col("appname"), F.col("dict_name")).alias("appname"), *KPI_METRICS)
 
@@ -197,7 +199,7 @@ def terminal_kpi_reports(log: DataFrame) -> DataFrame:
     narrow = log.select(*keys, *KPI_INPUT_COLUMNS)
     grouped = (
         narrow.groupingSets([[k] for k in keys], *keys)
-        .agg(*_counts(RAW_ANY, False), F.grouping_id().alias("_gid"))
+        .agg(*counts(RAW_ANY, False), F.grouping_id().alias("_gid"))
     )
     # grouping_id has one bit per key, the first key in the highest bit; the
     # key that is grouped has its bit cleared.
@@ -215,7 +217,7 @@ def terminal_kpi_reports(log: DataFrame) -> DataFrame:
             lab = F.col(k)
         report = F.when(is_k, F.lit(k)).otherwise(report)
         label = F.when(is_k, lab).otherwise(label)
-    return grouped.select(report.alias("report"), label.alias("label"), *_metrics(False))
+    return grouped.select(report.alias("report"), label.alias("label"), *metrics(False))
 
 
 def media_channel_reports(log: DataFrame, dictionary: DataFrame) -> DataFrame:

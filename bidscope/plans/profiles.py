@@ -60,6 +60,16 @@ def tag_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.tag_audiences(log, profiles, components)
 
 
+def lookalike_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles that never clicked, scored by how much their tags resemble those of profiles that did."""
+    log = inputs.log(spark, tables_dir)
+    components = G.identity_components(log).checkpoint()
+    path = f"{new_run_dir(spark, 'lookalikes')}/profiles"
+    P.user_profiles(log, inputs.dict_tags(spark, tables_dir), inputs.stop(spark, tables_dir),
+                    components=components).write.parquet(path)
+    return A.lookalike_profiles(spark.read.parquet(path), A.clickers(log, components))
+
+
 def event_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each identified event with the profile of its first id."""
     return P.event_profiles(inputs.log(spark, tables_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bidscope.operators import daily, prices
 from bidscope.operators import reports as R
 from bidscope.plans import inputs
 from bidscope.plans.workspace import new_run_dir
@@ -150,3 +151,27 @@ def write_tuples(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
     lines = _written(tuple_lines(R.kpi_by_region_strict(inputs.log(spark, tables_dir))))
     write_text_lines(lines, path)
     return lines
+
+
+def daily_funnel_sums(spark, tables_dir, store_dir: str | None = None, days: list[str] | None = None) -> DataFrame:
+    """Funnel sums per day, stored so that one day can be replaced; with ``days`` only those are read and replaced."""
+    log = inputs.log(spark, tables_dir)
+    path = store_dir or new_run_dir(spark, "daily-sums")
+    daily.store_days(daily.daily_funnel_sums(log if days is None else log.where(daily.log_day().isin(days))), path)
+    return daily.read_days(spark, path)
+
+
+def region_kpi_from_days(spark, tables_dir, store_dir: str | None = None) -> DataFrame:
+    """The funnel report per province and city, made from stored daily sums."""
+    sums = daily.read_days(spark, store_dir) if store_dir else daily_funnel_sums(spark, tables_dir)
+    return daily.region_report(sums)
+
+
+def forecast_win_price(spark, tables_dir) -> DataFrame:
+    """What each bid of the log's last day will pay if it wins, learned from the days before."""
+    return prices.forecast_win_price(inputs.log(spark, tables_dir))
+
+
+def win_rate_by_bid(spark, tables_dir) -> DataFrame:
+    """The share of auctions that a bid of each price would win, per ad channel."""
+    return prices.win_rate_by_bid(inputs.log(spark, tables_dir))

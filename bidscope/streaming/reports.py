@@ -1,15 +1,19 @@
 """Continuously updated reports.
 
 The report is a streaming aggregation whose state (one row per group) lives
-in the checkpoint.  After every micro-batch the complete report is written
-to ``<result_dir>/batch_id=<n>``; a replayed batch overwrites its own folder,
-so a restart from the checkpoint neither loses nor repeats output, and the
-newest folder is always the current report.  Late rows count like any
-other: there is no watermark, because nothing is dropped for its date.
+in the checkpoint.  After every micro-batch the complete report is written to
+a new folder under ``<result_dir>/reports``, and only then is the folder named
+in ``<result_dir>/published``, in a single file that appears at once.  So a
+reader sees the report before or after a batch, never half of one.  A replayed
+batch publishes the same report again, and a restart from the checkpoint
+neither loses nor repeats output.  Late rows count like any other: there is no
+watermark, because nothing is dropped for its date.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bidscope.operators import reports as R
 
-BATCH_COLUMN = "batch_id"
+PUBLISHED = "batch_id long, folder string"
 
 
 def start_report_stream(
@@ -27,7 +31,10 @@ def start_report_stream(
     """Run a streaming report, publishing the whole report after each batch."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_dir}/{BATCH_COLUMN}={batch_id}")
+        folder = f"{result_dir}/reports/{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(folder)
+        batch.sparkSession.createDataFrame([(batch_id, folder)], PUBLISHED).coalesce(1).write.mode("append").parquet(
+            f"{result_dir}/published")
 
     writer = (
         report.writeStream.outputMode("complete").foreachBatch(publish)
@@ -47,13 +54,13 @@ def read_current_report(spark: SparkSession, result_dir: str, schema=None) -> Da
     report's ``schema`` to get an empty table with its columns then.
     """
     try:
-        published = spark.read.parquet(result_dir)
+        published = spark.read.schema(PUBLISHED).parquet(f"{result_dir}/published")
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    newest = published.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return published.join(newest, BATCH_COLUMN, "left_semi").drop(BATCH_COLUMN)
+    newest = published.agg(F.max_by("folder", F.struct("batch_id", "folder"))).first()[0]
+    return spark.read.parquet(newest)
 
 
 def region_volume_stream(events: DataFrame) -> DataFrame:
