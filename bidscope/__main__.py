@@ -5,12 +5,17 @@
     python -m bidscope --list
 
 The result is written as Parquet to ``<output>`` (which must not exist yet);
-without an output folder the first rows are printed.
+without an output folder the first rows are printed.  ``--set`` passes the
+job's own options on, such as where a store lies or which database gets a copy:
+
+    python -m bidscope user_profiles_job <tables> --set store_dir=<new folder>
+    python -m bidscope kpi_by_app <tables> --set jdbc_url=<url>
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -36,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="new folder for the result (Parquet)")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=TEXT", help="an option of the job")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     known = jobs()
@@ -46,8 +52,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in known or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
+    options = dict(option.split("=", 1) if "=" in option else (option, "") for option in args.set)
+    unknown = options.keys() - list(inspect.signature(known[args.job]).parameters)[2:]
+    if unknown:
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"bidscope-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.tables)
+    result = known[args.job](spark, args.tables, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

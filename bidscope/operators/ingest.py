@@ -22,11 +22,13 @@ def _fields(value: Column) -> Column:
 
 
 def split_log(lines: DataFrame) -> DataFrame:
-    """Lines (``value``) to ``fields`` arrays, keeping lines with at least 85 fields."""
-    return (
-        lines.select(_fields(F.col("value")).alias("fields"))
-        .where(F.size("fields") >= NUM_LOG_FIELDS)
-    )
+    """Lines (``value``) to ``fields`` arrays, keeping lines with at least 85 fields.
+
+    The filter counts commas, so that only lines that stay are split, and once.
+    """
+    value = F.col("value")
+    pieces = F.length(value) - F.length(F.replace(value, F.lit(","))) + 1
+    return lines.where(F.least(pieces, F.length(value)) >= NUM_LOG_FIELDS).select(_fields(value).alias("fields"))
 
 
 def _typed(name: str, kind: str, text: Column) -> Column:
