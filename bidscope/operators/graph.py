@@ -15,7 +15,8 @@ A placeholder id shared by many devices makes a hub and a giant component.
 Both stay spread over all tasks: per-vertex minima are partial aggregations,
 and edges of vertices that would fill a task are not shuffled by them (see
 :mod:`bidscope.operators.skew`).  The driver sees only counts and those few
-vertices.
+vertices.  While a graph has few enough vertices to broadcast a row for each,
+edges are not shuffled to meet them at all.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.operators.identity import with_ids
-from bidscope.operators.skew import frequent_keys, join_frequent, task_share
+from bidscope.operators.skew import SMALL_ROWS, frequent_keys, join_frequent, task_share
 
 
 def identity_vertices(log: DataFrame) -> DataFrame:
@@ -53,17 +54,17 @@ def _smallest_neighbour(edges: DataFrame, key: str) -> DataFrame:
     return edges.groupBy(F.col("src").alias(key)).agg(F.min("dst").alias("_m"))
 
 
-def _large_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: list[int], size: int | None = None) -> DataFrame:
     # Each vertex u links its larger neighbours v to m(u), the smallest of u
     # and its neighbours.  Larger neighbours of u are the src of edges into u.
-    joined = join_frequent(edges, _smallest_neighbour(edges, "dst"), "dst", "left", hubs)
+    joined = join_frequent(edges, _smallest_neighbour(edges, "dst"), "dst", "left", hubs, size)
     return joined.select("src", F.coalesce(F.col("_m"), F.col("dst")).alias("dst")).distinct()
 
 
-def _small_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list[int], size: int | None = None) -> DataFrame:
     # Each vertex u links itself and its smaller neighbours to m(u), the
     # smallest of them.  Both links of an edge come out of one pass.
-    joined = join_frequent(edges, _smallest_neighbour(edges, "src"), "src", "inner", hubs)
+    joined = join_frequent(edges, _smallest_neighbour(edges, "src"), "src", "inner", hubs, size)
     links = F.array(
         F.struct(F.col("src").alias("src"), F.col("_m").alias("dst")),
         F.struct(F.col("dst").alias("src"), F.col("_m").alias("dst")),
@@ -105,31 +106,33 @@ def _require_checkpoint_dir(edges: DataFrame) -> None:
             "to a folder every executor can reach")
 
 
-def _peel_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame, list[int], int]:
+def _peel_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame, list[int], int, int]:
     """Split off vertices with a single neighbour that itself has several.
 
-    Returns ``(leaves, core, hubs, n)``: ``leaves`` is ``(leaf, anchor)``,
-    ``core`` the edges between the remaining vertices, ``hubs`` the vertices
-    with a task's share of the ``n`` edges.  In an id graph most ids are seen
-    only next to one other id, so the rounds then move a fraction of the
-    edges.  Degree and neighbour come from one partial aggregation.
+    Returns ``(leaves, core, hubs, edges, vertices)``: ``leaves`` is ``(leaf,
+    anchor)``, ``core`` the edges between the remaining vertices, ``hubs`` the
+    vertices with a task's share of all edges, and then both counts.  In an id
+    graph most ids are seen only next to one other id, so the rounds then move
+    a fraction of the edges.  Degree and neighbour come from one partial
+    aggregation.
     """
     ends = edges.select(F.col("src").alias("v"), F.col("dst").alias("n")).unionByName(
         edges.select(F.col("dst").alias("v"), F.col("src").alias("n")))
     info = ends.groupBy("v").agg(F.count(F.lit(1)).alias("deg"), F.min("n").alias("n")).checkpoint()
-    total = edges.count()
+    size, degrees = info.agg(F.count(F.lit(1)), F.coalesce(F.sum("deg"), F.lit(0))).first()
+    total = degrees // 2
     hubs = [r.v for r in info.where(F.col("deg") > max(1, total * task_share(edges))).select("v").collect()]
     single = info.where(F.col("deg") == 1).select(F.col("v").alias("leaf"), F.col("n").alias("anchor"))
     anchors = info.where(F.col("deg") > 1).select(F.col("v").alias("anchor"))
-    leaves = join_frequent(single, anchors, "anchor", "left_semi", hubs).checkpoint()
+    leaves = join_frequent(single, anchors, "anchor", "left_semi", hubs, size).checkpoint()
     core = edges
     for end in ("src", "dst"):
-        core = join_frequent(core, leaves.select(F.col("leaf").alias(end)), end, "left_anti", hubs)
-    return leaves, core.select("src", "dst").checkpoint(), hubs, total
+        core = join_frequent(core, leaves.select(F.col("leaf").alias(end)), end, "left_anti", hubs, size)
+    return leaves, core.select("src", "dst").checkpoint(), hubs, total, size
 
 
-def _star_rounds(edges: DataFrame, total: int) -> DataFrame:
-    """Labels ``(id, component)`` of every vertex on ``edges`` (canonical, at most ``total``)."""
+def _star_rounds(edges: DataFrame, total: int, size: int) -> DataFrame:
+    """Labels ``(id, component)`` of every vertex on ``edges`` (canonical, at most ``total`` of ``size`` vertices)."""
     e = edges
     while True:
         # A step adds no edge to the larger end of others, so the hubs hold for both steps.
@@ -138,8 +141,8 @@ def _star_rounds(edges: DataFrame, total: int) -> DataFrame:
             break
         # Each star step reads its input twice (edges and per-vertex minima),
         # so both read a checkpoint instead of recomputing the step before.
-        e = _large_star(e, hubs).checkpoint()
-        e = _small_star(e, hubs).checkpoint()
+        e = _large_star(e, hubs, size).checkpoint()
+        e = _small_star(e, hubs, size).checkpoint()
     children = e.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     roots = e.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
     return children.unionByName(roots)
@@ -154,15 +157,16 @@ def numbered_components(edges: DataFrame) -> DataFrame:
     core label and its smallest leaf.
     """
     _require_checkpoint_dir(edges)
-    leaves, core, hubs, total = _peel_leaves(_canonical(edges).checkpoint())
+    leaves, core, hubs, total, size = _peel_leaves(_canonical(edges).checkpoint())
     # An anchor whose neighbours were all peeled is a component of its own.
     own = leaves.select(F.col("anchor").alias("id"), F.col("anchor").alias("component"))
-    anchored = _star_rounds(core, total).unionByName(own).groupBy("id").agg(F.min("component").alias("component"))
-    attached = join_frequent(leaves, anchored.withColumnRenamed("id", "anchor"), "anchor", "inner", hubs).select(
+    anchored = _star_rounds(core, total, size).unionByName(own).groupBy("id").agg(F.min("component").alias("component"))
+    attached = join_frequent(leaves, anchored.withColumnRenamed("id", "anchor"), "anchor", "inner", hubs, size).select(
         F.col("leaf").alias("id"), "component")
     labels = anchored.unionByName(attached.withColumn("leaf", F.col("id")), allowMissingColumns=True).checkpoint()
     smallest_leaf = labels.groupBy("component").agg(F.min("leaf").alias("_leaf"))
-    return join_frequent(labels, smallest_leaf, "component", "inner", frequent_keys(labels, "component")[0]).select(
+    frequent = frequent_keys(labels, "component")[0] if size > SMALL_ROWS else []
+    return join_frequent(labels, smallest_leaf, "component", "inner", frequent, size).select(
         "id", F.least("component", F.coalesce("_leaf", "component")).alias("component"))
 
 
@@ -178,15 +182,17 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     names = ends if vertices is None else ends.unionByName(vertices.select("id"))
     # The checkpoint fixes the numbers, which a recomputation could deal anew.
     names = names.distinct().select("id", F.monotonically_increasing_id().alias("n")).checkpoint()
+    size = names.count()
     numbered = edges.where("src != dst").select("src", "dst")
-    for end, frequent in zip(("src", "dst"), frequent_keys(numbered, "src", "dst")):
+    for end, frequent in zip(("src", "dst"), frequent_keys(numbered, "src", "dst") if size > SMALL_ROWS else ([], [])):
         number = names.select(F.col("id").alias(end), F.col("n").alias(f"{end}_n"))
-        numbered = join_frequent(numbered, number, end, "inner", frequent)
+        numbered = join_frequent(numbered, number, end, "inner", frequent, size)
     labels = numbered_components(numbered.select(F.col("src_n").alias("src"), F.col("dst_n").alias("dst")))
     labelled = names.join(labels.withColumnRenamed("id", "n"), "n", "left").select(
         "id", F.coalesce("component", "n").alias("_c")).checkpoint()
     smallest = labelled.groupBy("_c").agg(F.min("id").alias("component"))
-    return join_frequent(labelled, smallest, "_c", "inner", frequent_keys(labelled, "_c")[0]).select("id", "component")
+    frequent = frequent_keys(labelled, "_c")[0] if size > SMALL_ROWS else []
+    return join_frequent(labelled, smallest, "_c", "inner", frequent, size).select("id", "component")
 
 
 def identity_components(log: DataFrame) -> DataFrame:

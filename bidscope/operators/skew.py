@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 TRACKED = 10_000  # items that the sketch of frequent keys may hold
 MOST_KEYS = 1_000
-SMALL_ROWS = 1_000_000
+SMALL_ROWS = 500_000  # of ids, names or numbers: some tens of megabytes
 
 
 def task_share(rows: DataFrame) -> float:
@@ -31,12 +31,17 @@ def frequent_keys(rows: DataFrame, *keys: str) -> list[list]:
     return [[r["item"] for r in top if r["item"] is not None and r["count"] > least] for top in found]
 
 
-def join_frequent(rows: DataFrame, table: DataFrame, key: str, how: str, frequent: list) -> DataFrame:
+def join_frequent(rows: DataFrame, table: DataFrame, key: str, how: str, frequent: list,
+                  size: int | None = None) -> DataFrame:
     """Join ``table``, which has each ``key`` once, to ``rows``; those of ``frequent`` keys are not moved.
 
     Nor are rows without a key.  ``how`` may be any join that keeps only rows
-    of the left side.  At most one table row per frequent key is broadcast.
+    of the left side.  At most one table row per frequent key is broadcast,
+    unless ``size``, which the table's rows must not exceed, is small enough to
+    broadcast them all.
     """
+    if size is not None and size <= SMALL_ROWS:
+        return rows.join(F.broadcast(table), key, how)
     if not frequent:
         return rows.join(table, key, how)
     stays = F.col(key).isNull() | F.col(key).isin(frequent)
@@ -51,6 +56,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     the entries of frequent keys are.  A stream cannot be searched for
     frequent keys, so its join is left to Spark then.
     """
-    if table.count() <= SMALL_ROWS:
-        return rows.join(F.broadcast(table), key, "left")
-    return join_frequent(rows, table, key, "left", [] if rows.isStreaming else frequent_keys(rows, key)[0])
+    size = table.count()
+    search = size > SMALL_ROWS and not rows.isStreaming
+    return join_frequent(rows, table, key, "left", frequent_keys(rows, key)[0] if search else [], size)

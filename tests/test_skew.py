@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from bidscope.operators import skew
+from bidscope.operators import graph, skew
 from bidscope.operators.graph import _large_star, _peel_leaves, _small_star, connected_components
 from bidscope.operators.tags import app_tags, lookup_app_name
 from tests.helpers import spark_bag
@@ -32,7 +33,10 @@ def smallest_reachable(edges):
     return {x: find(x) for x in list(root)}
 
 
-def test_hub_with_a_third_of_all_edges(spark):
+@pytest.mark.parametrize("small", [0, skew.SMALL_ROWS])
+def test_hub_with_a_third_of_all_edges(spark, monkeypatch, small):
+    for module in (skew, graph):
+        monkeypatch.setattr(module, "SMALL_ROWS", small)
     draw = random.Random(3)
     edges = [("hub", f"v{i:05}") for i in range(6000)] + [(f"v{draw.randrange(40000):05}", f"v{draw.randrange(40000):05}") for _ in range(12000)]
     edges += [("v99999", "hub"), ("x", "x"), ("y", "z"), ("y", "z")]
@@ -46,7 +50,7 @@ def test_edges_of_a_hub_stay_in_many_tasks(spark):
     ring = [(i, i % (size - 1) + 1) for i in range(1, size)] + [(i, 0) for i in range(1, size)]
     edges = spark.createDataFrame(ring, "a long, b long").select(
         F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct().repartition(8).checkpoint()
-    leaves, core, hubs, total = _peel_leaves(edges)
+    leaves, core, hubs, total, _ = _peel_leaves(edges)
     assert hubs == [0] and leaves.count() == 0 and core.count() == total
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
