@@ -1,10 +1,12 @@
 """Finding credentials in text, also under layers of encoding.
 
-A text is searched as it stands and again each time its URL and Unicode escapes
-are decoded in place.  Tokens that are base64, compressed or not, hold texts of
-their own, which are searched the same way.  Each distinct token is unpacked
-once, so texts that hold themselves end, and what is found under it counts at
-every place where it stands.  Whatever is found is mapped back to the
+A text is searched as it stands and again with its URL and Unicode escapes
+decoded, however often they were escaped.  No pattern holds a percent sign or a
+backslash, so a credential that shows between two decodings still shows after
+the last one.  Tokens that are base64, compressed or not, on one line or many,
+hold texts of their own, which are searched the same way.  Each distinct token
+is unpacked once, so texts that hold themselves end, and what is found under it
+counts at every place where it stands.  Whatever is found is mapped back to the
 characters of the original text that encode it.
 """
 
@@ -18,6 +20,7 @@ import zlib
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +40,12 @@ ASSIGN_CHARS = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+ESCAPE = re.compile(r"(?:%|\\x)([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
+ESCAPE_CHARS = frozenset("%\\xu0123456789abcdefABCDEF")
+REACH = 5  # an escape's characters on one side of any one of them, at most
 PACKED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-UP_TO_BREAK = re.compile(r"""(?s:.*)[^A-Za-z0-9+/_.=\-"'\x20:%\\]""")  # the last character that no pattern holds
+NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+UP_TO_BREAK = re.compile(r"""(?s:.*)[^A-Za-z0-9+/_.=\-"'\s:%\\]""")  # the last character that no pattern holds
 PIECE = 1 << 20  # bytes of a compressed layer that are read at once
 
 
@@ -56,32 +62,82 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _unescaped(text: str) -> tuple[str, Callable[[int, int], Span]] | None:
-    """The text with its escapes decoded, and where each span of it comes from."""
-    parts, marks, at, length = [], [], 0, 0
-    for m in ESCAPE.finditer(text):
-        try:
-            new = bytes.fromhex(m[1].replace("%", "")).decode() if m[1] else chr(int(m[2] or m[3], 16))
-        except UnicodeDecodeError:
-            continue
-        if "\ud800" <= new <= "\udfff":
-            continue
-        # Each mark: decoded start, original start, original end if it is an escape.
-        marks += [(length, at, None), (length + m.start() - at, m.start(), m.end())]
-        parts += [text[at:m.start()], new]
-        length += m.start() - at + len(new)
-        at = m.end()
-    if not parts:
+    """The text with escapes decoded until none is left, and where each span of it comes from.
+
+    A decoded character may complete another escape with its neighbours.
+    Escapes never overlap, so their order does not matter, and one pass that
+    looks a few characters back does.  Characters beyond ASCII, which no pattern
+    holds, become a replacement character for each escape.
+    """
+    pieces: list[tuple[int, int, str | None]] = []  # start and end in the text, and the character if it is decoded
+    at = 0
+    while match := ESCAPE.search(text, at):
+        if match.start() > at:
+            pieces.append((at, match.start(), None))
+        start, at = match.span()
+        while True:
+            code = int(match[1] or match[2], 16)
+            new = chr(code) if code < 0x80 else "\ufffd"
+            if new not in ESCAPE_CHARS:
+                break
+            before = "".join(c or text[max(a, b - REACH):b] for a, b, c in pieces[-REACH:])[-REACH:]
+            around = before + new + text[at:at + REACH]
+            match = next((m for m in ESCAPE.finditer(around) if m.start() <= len(before) < m.end()), None)
+            if not match:
+                break
+            at += match.end() - len(before) - 1
+            back = len(before) - match.start()
+            while back:
+                start, end, char = pieces.pop()
+                if char is None and end - start > back:
+                    pieces.append((start, end - back, None))
+                    start = end - back
+                back -= 1 if char else min(back, end - start)
+        pieces.append((start, at, new))
+    if not pieces:
         return None
-    marks.append((length, at, None))
-    starts = [x[0] for x in marks]
+    pieces.append((at, len(text), None))
+    starts = [0, *accumulate(1 if char else end - start for start, end, char in pieces)]
 
     def origin(start: int, end: int) -> Span:
-        new, old, stop = marks[bisect_right(starts, start) - 1]
-        first = old if stop else old + start - new
-        new, old, stop = marks[bisect_right(starts, end - 1) - 1]
-        return first, stop or old + end - new
+        first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
+        old, _, char = pieces[first]
+        begin = old if char else old + start - starts[first]
+        old, stop, char = pieces[last]
+        return begin, stop if char else old + end - starts[last]
+
+    return "".join(char or text[start:end] for start, end, char in pieces), origin
 
-    return "".join([*parts, text[at:]]), origin
+
+def _packed(text: str) -> Iterator[tuple[int, str, int]]:
+    """Tokens that may be base64: ``(start, token, end)``.
+
+    A token that ends its line is also joined with the lines after it, as long
+    as they have one length.  A shorter line may be the last of the token or
+    what follows it, so the token is given with it and without.
+    """
+    width, next_end = 0, None
+    for match in PACKED.finditer(text):
+        yield match.start(), match[0], match.end()
+        inside = match.end() == next_end  # among lines of one length, joined already
+        width = width if inside else len(match[0])
+        line = NEXT_LINE.match(text, match.end())
+        next_end = line.end() if line and len(line[1]) == width else None
+        if inside:
+            continue
+        lines, end, length = [match[0]], match.end(), None
+        while not lines[-1].endswith("=") and (line := NEXT_LINE.match(text, end)):
+            if length and len(line[1]) != length:
+                if len(lines) > 1:
+                    yield match.start(), "".join(lines), end
+                if len(line[1]) < length:
+                    yield match.start(), "".join([*lines, line[1]]), line.end()
+                break
+            lines.append(line[1])
+            end, length = line.end(), len(line[1])
+        else:
+            if len(lines) > 1:
+                yield match.start(), "".join(lines), end
 
 
 def _inflated(data: bytes) -> Iterator[bytes]:
@@ -109,23 +165,14 @@ def _decoded(parts: Iterable[bytes]) -> Iterator[str]:
 
 def _search(text: str) -> tuple[set[Place], set[tuple[int, str, int]]]:
     """Credentials and packed tokens of a text and of what its escapes decode to, as places in the text."""
-    found, tokens, steps = set(), set(), []
-
-    def origin(start: int, end: int) -> Span:
-        for step in reversed(steps):
-            start, end = step(start, end)
-        return start, end
-
-    while True:
-        for items, out in ((plain_spans(text), found), (((m.start(), m[0], m.end()) for m in PACKED.finditer(text)), tokens)):
+    found, tokens = set(plain_spans(text)), set(_packed(text))
+    if decoded := _unescaped(text):
+        inner, origin = decoded
+        for items, out in ((plain_spans(inner), found), (_packed(inner), tokens)):
             for start, what, end in items:
                 first, last = origin(start, end)
                 out.add((first, what, last))
-        decoded = _unescaped(text) if "%" in text or "\\" in text else None
-        if not decoded:
-            return found, tokens
-        text, step = decoded  # shorter each time
-        steps.append(step)
+    return found, tokens
 
 
 def _unpack(token: str) -> tuple[set[int], set[str]]:

@@ -223,6 +223,44 @@ def test_packed_secrets_in_any_text(monkeypatch):
     assert secrets.all_spans(token) == [(0, 0, len(token))]
 
 
+def test_escapes_within_escapes():
+    # Random text made of parts of escapes, decoded again and again until nothing changes.
+    rng = random.Random(8)
+    escape = re.compile(r"%([0-9a-fA-F]{2})|\\x([0-9a-fA-F]{2})|\\u([0-9a-fA-F]{4})")
+    ascii_only = lambda m: re.sub(r"[^\x00-\x7f]", "\ufffd", chr(int(m[1] or m[2] or m[3], 16)))
+    for _ in range(4000):
+        text = "".join(rng.choices(["%", "25", "%25", "5c", "\\", "x", "u00", "41", "2", "5", "%3", "z", "."], k=rng.randint(1, 14)))
+        want = text
+        while (new := escape.sub(ascii_only, want)) != want:
+            want = new
+        decoded = secrets._unescaped(text)
+        assert (decoded[0] if decoded else text) == want
+        if decoded:
+            spans = [decoded[1](i, i + 1) for i in range(len(want))]
+            assert all(a < b <= c < d for (a, b), (c, d) in zip(spans, spans[1:]))
+            assert all(b - a > 1 or text[a] == c for (a, b), c in zip(spans, want))
+
+
+@pytest.mark.parametrize("nested", ["%" + "25" * 500_000, "%3" * 500_000 + "5", "\\" + "x5c" * 300_000 + "x41"])
+def test_deeply_nested_escapes_take_one_pass(nested):
+    made_up = "password%3Dhunter2hunter2x"  # no real credential
+    text = f"{nested} {made_up}"
+    assert (len(nested) + 1, 0, len(text)) in secrets.all_spans(text)
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n"])
+@pytest.mark.parametrize("after", ["", "\nThanks", "\n\nThanks", '"'])
+def test_packed_secrets_on_many_lines(line_break, after):
+    # A made-up credential in compressed base64, as mail programs and key files break it.
+    rng = random.Random(2)
+    made_up = "".join(chr(rng.randint(32, 126)) for _ in range(300)) + "\npassword = hunter2hunter2x\n"
+    for pad in range(60):
+        token = base64.b64encode(gzip.compress(f"{'.' * pad}{made_up}".encode(), mtime=0)).decode()
+        lines = line_break.join(token[i:i + 76] for i in range(0, len(token), 76))
+        text = f"Key:\n{lines}{after}"
+        assert (5, 0, 5 + len(lines)) in secrets.all_spans(text)
+
+
 def test_held_out_languages(spark):
     rng = random.Random(1)
     words = {"xx": ["kala", "maja", "puu", "laev"], "yy": ["stroom", "huis", "schip", "boom"], "zz": ["nuvola", "casa", "gatto"]}
