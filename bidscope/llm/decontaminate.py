@@ -24,6 +24,8 @@ from bidscope.llm.native import documents, keeping_columns, saved
 WIDTH = 10
 PART_BYTES = 32 << 20
 
+ROW = np.dtype([("hash", np.uint64), ("start", np.int64), ("end", np.int64), ("item", np.int32)])
+
 # Word bytes: digits, letters and everything beyond ASCII.
 IN_WORD = np.arange(256) >= 0x80
 IN_WORD[[*b"0123456789abcdefghijklmnopqrstuvwxyz"]] = True
@@ -36,37 +38,64 @@ def _words(column: pa.Array) -> tuple[np.ndarray, tb.Words, np.ndarray]:
     return data, words, tb.span_hash(tb.prefix_hash(data), words.starts, words.ends)
 
 
-def _joined(data: np.ndarray, words: tb.Words, at: int, width: int) -> bytes:
-    """The words of a window, one space between them."""
-    text = data[words.starts[at]:words.ends[at + width - 1]].copy()
+def _joined(text: np.ndarray) -> bytes:
+    """The words in a span of bytes, one space between them."""
+    text = text.copy()
     text[~IN_WORD[text]] = 32
     return b" ".join(text.tobytes().split())
 
 
 class NgramSet:
-    """Hashes of the benchmark's windows by length, and the items that hold each."""
-
-    def __init__(self, items: list[tuple[int, str]], width: int = WIDTH):
-        self.items: dict[bytes, set] = defaultdict(set)
-        hashes: dict[int, list[np.ndarray]] = defaultdict(list)
-        for item, text in items:
-            data, words, hashed = _words(pa.array([text], pa.string()))
-            n = min(width, len(hashed))
-            if n:
-                hashes[n].append(tb.window_hash(hashed, n))
-                for at in range(len(hashed) - n + 1):
-                    self.items[_joined(data, words, at, n)].add(item)
-        self.hashes = {n: np.unique(np.concatenate(found)) for n, found in hashes.items()}
+    """The benchmark's windows by number of words, as arrays: a few times the size of its text.
+
+    Each window is a row of ``windows[n]``, in order of its hash, with its
+    place in ``text`` and the item that holds it.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str | None]], width: int = WIDTH):
+        self.ids = [item for item, _ in items]
+        numbered = pa.record_batch({"item": pa.array(range(len(items)), pa.int32()),
+                                    "text": pa.array([text for _, text in items], pa.string())})
+        texts, size, found = [np.zeros(0, np.uint8)], 0, defaultdict(list)
+        for part in tb.slices(iter([numbered]), "text"):
+            data, words, hashed = _words(part.column("text"))
+            item = np.repeat(np.arange(part.num_rows), np.diff(words.first))
+            end = words.first[item + 1]
+            length = np.minimum(end - words.first[item], width)
+            for n in np.unique(length).tolist():
+                at = np.flatnonzero((length == n) & (np.arange(len(item)) + n <= end))
+                rows = np.empty(len(at), ROW)
+                rows["hash"] = tb.window_hash(hashed, n)[at]
+                rows["start"], rows["end"] = words.starts[at] + size, words.ends[at + n - 1] + size
+                rows["item"] = part.column("item").to_numpy()[item[at]]
+                found[n].append(rows)
+            texts.append(data)
+            size += len(data)
+        self.text = np.concatenate(texts)
+        self.windows = {}
+        for n in sorted(found):
+            rows = np.concatenate(found.pop(n))
+            self.windows[n] = rows[np.argsort(rows["hash"])]
+        self.hashes = {n: rows["hash"].copy() for n, rows in self.windows.items()}
         # Most windows fail at one look into a table of hash prefixes.
-        self.prefixes = {n: np.bincount(found >> np.uint64(42), minlength=1 << 22).astype(bool)
-                         for n, found in self.hashes.items()}
+        self.prefixes = {n: np.zeros(1 << 22, bool) for n in self.hashes}
+        for n, known in self.hashes.items():
+            self.prefixes[n][known >> np.uint64(42)] = True
 
-    def find(self, hashed: np.ndarray, width: int) -> np.ndarray:
-        """Places of windows whose hash is in the set."""
+    def find(self, hashed: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of windows whose hash is in the set, and the first row of that hash."""
         windows, known = tb.window_hash(hashed, width), self.hashes[width]
         maybe = np.flatnonzero(self.prefixes[width][windows >> np.uint64(42)])
-        near = np.minimum(np.searchsorted(known, windows[maybe]), len(known) - 1)
-        return maybe[known[near] == windows[maybe]]
+        row = np.minimum(np.searchsorted(known, windows[maybe]), len(known) - 1)
+        same = known[row] == windows[maybe]
+        return maybe[same], row[same]
+
+    def holders(self, width: int, row: int) -> dict[bytes, set]:
+        """Items by the words of their windows, for all windows that share the hash of ``row``."""
+        known, held = self.hashes[width], defaultdict(set)
+        for _, start, end, item in self.windows[width][row:np.searchsorted(known, known[row], "right")].tolist():
+            held[_joined(self.text[start:end])].add(self.ids[item])
+        return held
 
 
 def _scan(batches: Iterator[pa.RecordBatch], grams: NgramSet) -> Iterator[pa.RecordBatch]:
@@ -80,11 +109,12 @@ def _scan(batches: Iterator[pa.RecordBatch], grams: NgramSet) -> Iterator[pa.Rec
                 opened[first[doc] + start] += 1
                 opened[first[doc] + end] -= 1
         for width in grams.hashes:
-            at = grams.find(hashed, width)
+            at, rows = grams.find(hashed, width)
             doc = np.searchsorted(first, at, "right") - 1
             inside = at + width <= first[doc + 1]
-            for i, d in zip(at[inside].tolist(), doc[inside].tolist()):
-                if items := grams.items.get(_joined(data, words, i, width)):
+            holders = {row: grams.holders(width, row) for row in np.unique(rows[inside]).tolist()}
+            for i, d, row in zip(at[inside].tolist(), doc[inside].tolist(), rows[inside].tolist()):
+                if items := holders[row].get(_joined(data[words.starts[i]:words.ends[i + width - 1]])):
                     found[d] |= items
                     opened[i] += 1
                     opened[i + width] -= 1

@@ -29,6 +29,7 @@ from bidscope.plans.workspace import new_run_dir
 
 MAGIC = 0x314B4254
 BLOCK_BYTES = 2 << 20
+BLOCKS_PER_FILE = 128  # a file is read back as one value, of 2 GB at most
 END_ID = 1
 NO_ID = -(1 << 63)  # stands for a null document id
 CACHED_WORDS = 300_000
@@ -154,7 +155,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str) -> None:
     """Write the token ids of ``docs (doc_id, text)`` in ascending order of doc_id.
 
     Every document ends with id 1; a null or empty text has that id alone.
-    Files follow each other in the order of their first document.  Null ids
+    Files follow each other in the order of their first document, then of their
+    names, and hold at most ``BLOCKS_PER_FILE`` blocks.  Null ids
     come first, and rows that share an id stay neighbours, ordered by text.
     ``tokenizer_path`` must exist on every executor.
     """
@@ -162,7 +164,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str) -> None:
     blocks = rows.sortWithinPartitions("doc_id", "text").mapInArrow(
         lambda batches: _blocks(batches, tokenizer_path), "block binary")
     # The text writer copies bytes as they are and commits each file once.
-    blocks.select(F.col("block").cast("string")).write.text(folder)
+    blocks.select(F.col("block").cast("string")).write.option("maxRecordsPerFile", BLOCKS_PER_FILE).text(folder)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +192,7 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
         _read, "path string, doc_id long, at long, n_tokens long, ids_crc32 long"))
     files = rows.groupBy("path").agg(F.min("doc_id").alias("_first"), F.sum("n_tokens").alias("_n"),
                                      F.count_if(F.col("doc_id").isNull()).alias("_nulls"))
-    before = Window.orderBy(F.col("_nulls").desc(), "_first").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy((F.col("_nulls") > 0).desc(), "_first", "path").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("path", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     return rows.join(files, "path").select(
         "doc_id", (F.col("_before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")

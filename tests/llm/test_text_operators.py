@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import os
+import pickle
 import random
 import re
 import zlib
@@ -89,6 +90,39 @@ def test_contamination_and_its_removal(spark, docs, texts):
     assert decontaminate.find_contamination(cut, bench).where("n_hit > 0").count() == 0
 
 
+def test_contamination_by_hand(spark, docs, texts):
+    rng = random.Random(6)
+    items = [(k, " ".join(t.upper().split()[a:a + n])) for k, t in enumerate(texts.values()) for a, n in [(rng.randrange(20), rng.randrange(25))]]
+    items += [(900, items[15][1]), (901, "one!"), (902, None), (None, "two, words")]
+    words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    windows = defaultdict(set)
+    for item, text in items:
+        words = words_of(text)
+        for at in range(max(len(words) - 9, 1) if words else 0):
+            windows[tuple(words[at:at + 10])].add(item)
+    want = {}
+    for i, text in texts.items():
+        words, hit, held = words_of(text), set(), set()
+        for n in range(1, 11):
+            for at in range(len(words) - n + 1):
+                if same := windows.get(tuple(words[at:at + n])):
+                    hit |= {*range(at, at + n)}
+                    held |= same
+        want[i] = (len(words), len(hit), sorted(held - {None}))
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for part_bytes in (decontaminate.PART_BYTES, 2000):
+        found = decontaminate.find_contamination(docs, bench, part_bytes=part_bytes).collect()
+        assert {r.doc_id: (r.n_words, r.n_hit, sorted(r["items"])) for r in found} == want
+
+
+def test_benchmark_set_stays_near_the_size_of_its_text():
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(5000)]
+    items = [(i, " ".join(rng.choices(words, k=200))) for i in range(6000)]
+    size = len(pickle.dumps(decontaminate.NgramSet(items)))
+    assert size < 8 * sum(len(t) for _, t in items) + (1 << 22)
+
+
 def test_repeated_lines(docs, texts):
     key = lambda line: line.strip(" \t\n\v\f\r").lower()
     holders = defaultdict(set)
@@ -155,9 +189,15 @@ def test_highest_quotients(spark):
     assert got == Counter(k for _, k in quotients)
 
 
-def test_token_files_round_trip(docs, texts, tmp_path):
+@pytest.mark.parametrize("blocks", [tokens.BLOCKS_PER_FILE, 2])
+def test_token_files_round_trip(spark, docs, texts, tmp_path, monkeypatch, blocks):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(tokens, "BLOCKS_PER_FILE", blocks)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"  # a block never spans two batches
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, 3)
+
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     start, want = 0, {}
     for i, t in texts.items():
@@ -165,7 +205,9 @@ def test_token_files_round_trip(docs, texts, tmp_path):
         want[i] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     out = tokens.encode_documents(docs, folder=str(tmp_path / "tokens"))
+    spark.conf.set(batch_rows, before)
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in out.collect()} == want
+    assert len([*(tmp_path / "tokens").glob("part-*")]) > len(texts) / 3 / blocks - 1
 
 
 def test_quality_measures(docs, texts):
