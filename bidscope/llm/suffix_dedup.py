@@ -7,8 +7,12 @@ windows with one anchor form a stretch.  Three cases are left:
 
 * an anchor that occurs once: its windows occur once;
 * a stretch equal to an earlier one: all its windows are repeats;
-* different stretches around one anchor: their windows are cut out, sent to one
-  task, and sorted as suffixes, so that equal ones become neighbours.
+* different stretches around one anchor: their windows are cut out and sorted as
+  suffixes, so that equal ones become neighbours.
+
+A frequent phrase can be the anchor of very many stretches.  So the windows that
+are sorted meet by more than the anchor: those that hold enough text before it
+by the anchor and that text, the others by the anchor and the text after it.
 
 The sort is deep-shallow: a multikey sort on eight-byte keys to a shallow
 depth, then a blind trie for every group that still ties, which looks at the
@@ -18,9 +22,12 @@ bytes where suffixes branch and compares each suffix in full only once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -148,16 +155,32 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of disputed stretches, in two parts: windows that hold ``beside`` bytes before the anchor, and others."""
+    beside = (length - ANCHOR) // 2
     for batch in tb.slices(batches, "text"):
-        rows = []
-        for doc, text, places in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "text", "places")]):
-            raw = text.encode()
-            rows += [(p["anchor"], doc, p["first"], raw[p["first"]:p["last"] + length]) for p in places]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["anchor", "doc_id", "first", "bytes"])
+        data, offsets = tb.utf8(batch.column("text"))
+        sums, places = tb.prefix_hash(data), batch.column("places")
+        doc = np.repeat(np.arange(batch.num_rows), pc.list_value_length(places).to_numpy(zero_copy_only=False))
+        anchor, first, last = (c.to_numpy(zero_copy_only=False) for c in places.flatten().flatten())
+        first, last = first + offsets[doc], last + offsets[doc]
+        at, ahead = last.copy(), np.arange(len(last))  # every window of a stretch holds the anchor, the last one too
+        while len(ahead):
+            ahead = ahead[tb.span_hash(sums, at[ahead], at[ahead] + ANCHOR) != anchor[ahead].view(np.uint64)]
+            at[ahead] += 1
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        for side, low, high, context in ((0, first, np.minimum(last, at - beside), at - beside),
+                                         (1, np.maximum(first, at - beside + 1), last, at)):
+            some = np.flatnonzero(low <= high)
+            low, high, context, owner = low[some], high[some], context[some], doc[some]
+            shared = tb.span_hash(sums, context, context + ANCHOR + beside) + np.uint64(side)
+            cut = [data[start:end].tobytes() for start, end in zip(low.tolist(), (high + length).tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shared.view(np.int64)), pa.array(ids[owner]), pa.array(low - offsets[owner]), pa.array(cut, pa.binary())],
+                ["context", "doc_id", "first", "bytes"])
 
 
 def _sort_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Spans of windows that occur earlier; rows come in order of anchor."""
+    """Spans of windows that occur earlier; rows come in order of context, and equal windows have one context."""
 
     def repeats(rows: list[tuple]) -> pa.RecordBatch:
         rows = sorted(rows, key=lambda r: r[1:3])  # so an earlier place in the text is an earlier occurrence
@@ -174,13 +197,15 @@ def _sort_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
                                           ["doc_id", "start", "end"])
 
     rows, size = [], 0
-    for batch in batches:
-        for row in zip(*[c.to_pylist() for c in batch.columns]):
-            if size > SORTED_AT_ONCE and row[0] != rows[-1][0]:
-                yield repeats(rows)
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[3])
+    every = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+    for _, same in groupby(every, itemgetter(0)):
+        same = list(same)
+        if len(same) > 1:  # windows of one stretch differ
+            rows += same
+            size += sum(len(row[3]) for row in same)
+        if size > SORTED_AT_ONCE:
+            yield repeats(rows)
+            rows, size = [], 0
     if rows:
         yield repeats(rows)
 
@@ -220,8 +245,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.collect_list(F.struct("anchor", "first", "last")).alias("places"))
     involved = docs.join(small_side(places.select("doc_id")), "doc_id", "left_semi")
     cut = involved.join(places, "doc_id").mapInArrow(
-        lambda b: _cut_out(b, length), "anchor long, doc_id long, first long, bytes binary")
-    sorted_out = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        lambda b: _cut_out(b, length), "context long, doc_id long, first long, bytes binary")
+    sorted_out = cut.repartition("context").sortWithinPartitions("context").mapInArrow(
         lambda b: _sort_windows(b, length), "doc_id long, start long, end long")
     return copies.unionByName(sorted_out)
 

@@ -137,7 +137,14 @@ def test_repeated_lines(docs, texts):
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in out.collect()} == want
 
 
-def test_repeated_passages(docs, texts):
+def test_repeated_passages(spark, docs, texts):
+    # A frequent phrase with few different neighbours, so that windows around it are equal, or nearly.
+    rng = random.Random(3)
+    phrase, sides = "The quick brown fox jumps over the lazy dog at noon. ", ["ab" * 9, "cd" * 20, "é" * 17, "abc" * 25, "x"]
+    more = ["".join(rng.choices([phrase, *sides], [3, 1, 1, 1, 1, 1], k=rng.randint(3, 12))) for _ in range(150)]
+    texts = texts | {1000 + i: t for i, t in enumerate(more)}
+    docs = docs.select("doc_id", "text").unionByName(
+        spark.createDataFrame([(1000 + i, t) for i, t in enumerate(more)], "doc_id long, text string"))
     seen, want = set(), {}
     for i, t in texts.items():
         raw = t.encode()
