@@ -15,8 +15,10 @@ ids by rank, control bytes, data bytes, and a line feed.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ BLOCK_BYTES = 2 << 20
 BLOCKS_PER_FILE = 128  # a file is read back as one value, of 2 GB at most
 END_ID = 1
 NO_ID = -(1 << 63)  # stands for a null document id
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 # Lengths of the four values that a control byte describes, two bits each.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -43,11 +45,18 @@ MARK = np.zeros(256, bool)
 MARK[[*b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~', 92]] = True
 
 
+# Lower-case letters that no normalization form changes.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+LETTERS_ONLY = re.compile(f"[{LETTERS}]+")
+
+
 class WordTokenizer:
     """Token ids of whole texts, tokenizing each distinct word once.
 
     For tokenizers that drop white space and never join letters with ASCII
     marks other than the apostrophe: then a text's ids are those of its pieces.
+    Most words are letters alone.  Where the tokenizer takes such a word as one
+    piece, its model gets the word directly, which skips most of the work.
     """
 
     def __init__(self, path: str):
@@ -55,52 +64,82 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        spelled = {letter: "".join(self._pieces(letter)) for letter in LETTERS}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.direct = (self._pieces(LETTERS) == ["".join(spelled.values())]
+                       and not any(LETTERS_ONLY.fullmatch(token.content.lower()) for token in added))
+        self.spelling = str.maketrans(spelled)
         self._forget()
 
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces that the model would get of a text."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        steps = self.tokenizer.pre_tokenizer
+        return [piece for piece, _ in steps.pre_tokenize_str(text)] if steps else [text]
+
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.first = [np.zeros(0, np.uint32)], [0]
+        # Hashes of known words, ascending, with the place and number of each word's ids.
+        # The largest possible one, without ids, ends them, so that every search stops at one.
+        self.known = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self.first, self.sizes, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words that are not known yet, given by ascending hash."""
+        found = [[token.id for token in self.model.tokenize(word.translate(self.spelling))]
+                 if self.direct and LETTERS_ONLY.fullmatch(word) else None for word in words]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, one in zip(others, self.tokenizer.encode_batch([words[i] for i in others], add_special_tokens=False)):
+            found[i] = one.ids
+        sizes = np.array([len(ids) for ids in found], np.int64)
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and the offsets of each text's ids."""
         data, offsets = tb.utf8(column)
         inside, cuts = ~tb.BLANK[data], None
+        raw = data.tobytes()
         # Control strings such as <|endoftext|> are one token: keep them whole.
-        if b"<|" not in data.tobytes():
+        if b"<|" not in raw:
             after = np.append(data[1:], 0)
             data = np.where(after < 0x80, tb.LOWER[data], data).astype(np.uint8)  # an accent may follow
             cuts = np.zeros(len(data), bool)
-            cuts[1:] = LETTER[data[:-1]] & MARK[data[1:]] | MARK[data[:-1]] & LETTER[data[1:]]
+            letter, mark = LETTER[data], MARK[data]
+            cuts[1:] = letter[:-1] & mark[1:] | mark[:-1] & letter[1:]
+            raw = data.tobytes()
         words = tb.runs(inside, offsets, cuts)
         hashes = tb.span_hash(tb.prefix_hash(data), words.starts, words.ends)
-        distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+        order = np.argsort(hashes)
+        fresh = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+        which = np.empty(len(order), np.int64)
+        which[order] = np.cumsum(fresh) - 1
+        at = order[fresh]  # one place of each distinct word
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        if new:
-            raw = data.tobytes()
-            texts = [raw[words.starts[at[i]]:words.ends[at[i]]].decode() for i in new]
-            for i, found in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-                self.known[keys[i]] = len(self.first) - 1
-                self.ids.append(np.array(found.ids, np.uint32))
-                self.first.append(self.first[-1] + len(found.ids))
-            self.ids = [np.concatenate(self.ids)]
-        first = np.array(self.first)
-        slot = np.array([self.known[k] for k in keys], np.int64)[which]
-        sizes = first[slot + 1] - first[slot]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        places = np.repeat(first[slot] - ends[:-1], sizes) + np.arange(ends[-1])
-        return self.ids[0][places], ends[words.first]
+        new = at[self.known[np.searchsorted(self.known, hashes[at])] != hashes[at]]
+        if len(new):
+            spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
+            self._learn(hashes[new], [raw[start:end].decode() for start, end in spans])
+        slot = np.searchsorted(self.known, hashes[at])[which]
+        sizes = self.sizes[slot]
+        ends = np.append(0, np.cumsum(sizes))
+        places = np.repeat(self.first[slot] - ends[:-1], sizes) + np.arange(ends[-1])
+        return self.ids[places], ends[words.first]
 
 
 def pack(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """One block of documents' token ids."""
-    used, which, often = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.lexsort((used, -often))
-    rank = np.empty(len(used), np.uint32)
-    rank[order] = np.arange(len(used))
-    values = rank[which]
+    often = np.bincount(ids)
+    used = np.flatnonzero(often)
+    used = used[np.argsort(-often[used], kind="stable")]
+    rank = np.zeros(len(often), np.uint32)
+    rank[used] = np.arange(len(used))
+    values = rank[ids]
     sizes = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
     codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
     codes[:len(values)] = sizes - 1
@@ -109,7 +148,7 @@ def pack(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     data = parts[np.arange(4) < sizes[:, None]]
     head = np.array([len(doc_ids), len(ids), len(used), len(data), MAGIC], "<u4")
     return b"".join(x.tobytes() for x in (
-        head, doc_ids.astype("<i8"), counts.astype("<u4"), used[order].astype("<u4"), control, data))
+        head, doc_ids.astype("<i8"), counts.astype("<u4"), used.astype("<u4"), control, data))
 
 
 def unpack(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -217,6 +218,32 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path, monkeypatch, block
     assert len([*(tmp_path / "tokens").glob("part-*")]) > len(texts) / 3 / blocks - 1
 
 
+def test_words_of_letters_go_to_the_model(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, reader, slow = Tokenizer.from_file(path), tokens.WordTokenizer(path), []
+
+    class Recorder:
+        def encode_batch(self, words, **options):
+            slow.extend(words)
+            return whole.encode_batch(words, **options)
+
+    reader.tokenizer = Recorder()
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 500)
+    rng = random.Random(3)
+    parts = [*"aeinorstéèçßÿþAÉİǅΣς0123'.,-|µªﬁ\u0301\u0130\x01\x85\u00a0", "th", "ing", "'s", "<|endoftext|>"]
+    word = lambda alphabet: "".join(rng.choices(alphabet, k=rng.randint(1, 9)))
+    for alphabet in (parts[:14], parts[:-1], parts):
+        texts = [None, "", *(" ".join(word(alphabet) for _ in range(rng.randint(1, 60))) for _ in range(60))]
+        for at in range(0, len(texts), 9):
+            ids, ends = reader.encode(pa.array(texts[at:at + 9], pa.string()))
+            want = [whole.encode(t or "", add_special_tokens=False).ids for t in texts[at:at + 9]]
+            assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == want
+        if alphabet == parts[:14]:
+            assert slow == []
+
+
 def test_quality_measures(docs, texts):
     for r in quality.judge(quality.text_measures(docs)).collect():
         w = re.findall(WORD, texts[r.doc_id])
