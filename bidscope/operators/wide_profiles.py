@@ -9,9 +9,11 @@ give the offset at which each range starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidscope.operators.profiles import format_profiles
+from bidscope.operators.skew import SMALL_ROWS, frequent_keys, join_frequent
 from bidscope.operators.store import tag_pairs
 
 CELL_BYTES = 16_384
@@ -23,9 +25,31 @@ def profile_cells(profiles: DataFrame, cell_bytes: int = CELL_BYTES) -> DataFram
     A profile's text is its ``tag:weight`` pairs sorted by tag and joined by
     ','.  A pair that starts at byte ``p`` of it lies in cell ``p //
     cell_bytes``; pairs are never cut.  Needs a checkpoint folder.
+
+    Most profiles fit into one cell and are simply gathered; only the pairs of
+    longer ones are sorted over ranges.
     """
-    pair = F.concat("tag", F.lit(":"), F.col("weight").cast("string"))
-    rows = profiles.select("profile_id", "tag", pair.alias("pair")).withColumn("size", F.octet_length("pair") + 1)
+    profiles = profiles.where("profile_id IS NOT NULL")
+    size = F.octet_length(_pair()) + 1
+    long = profiles.groupBy("profile_id").agg(F.sum(size).alias("_size")).where(
+        F.col("_size") > cell_bytes).select("profile_id").checkpoint()
+    n = long.count()
+    frequent = frequent_keys(profiles, "profile_id")[0] if n > SMALL_ROWS else []
+    short = format_profiles(join_frequent(profiles, long, "profile_id", "left_anti", frequent, n)).select(
+        "profile_id", F.lit(0).cast("long").alias("cell"), F.col("tags").alias("value"))
+    if not n:
+        return short
+    return short.unionByName(_cells_by_range(
+        join_frequent(profiles, long, "profile_id", "left_semi", frequent, n), cell_bytes))
+
+
+def _pair() -> Column:
+    return F.concat("tag", F.lit(":"), F.col("weight").cast("string"))
+
+
+def _cells_by_range(profiles: DataFrame, cell_bytes: int) -> DataFrame:
+    """Cells of profiles of any length, laid out by many tasks each."""
+    rows = profiles.select("profile_id", "tag", _pair().alias("pair")).withColumn("size", F.octet_length("pair") + 1)
     # The checkpoint fixes the ranges, which a recomputation could cut elsewhere.
     ranged = rows.repartitionByRange("profile_id", "tag").withColumn("range", F.spark_partition_id()).checkpoint()
     earlier = Window.partitionBy("profile_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

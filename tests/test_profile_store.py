@@ -111,3 +111,19 @@ def test_a_profile_of_many_cells_reads_back_whole(spark):
             text += (b"," if text else b"") + pair
         assert found[profile] == [(cell, ",".join(pairs)) for cell, pairs in sorted(want.items())]
         assert ",".join(v for _, v in found[profile]).encode() == text
+
+
+def test_profiles_that_fit_one_cell_are_not_sorted_over_ranges(spark):
+    # Made-up profiles whose texts end just below, at and above the size of a cell.
+    rows = [(f"p{n:03}", f"t{k:03}", k) for n in range(1, 30) for k in range(n)]
+    table = spark.createDataFrame(rows, "profile_id string, tag string, weight long")
+    want = set()
+    for n in range(1, 30):
+        cells, at = {}, 0
+        for pair in (f"t{k:03}:{k}" for k in range(n)):
+            cells.setdefault(at // 69, []).append(pair)
+            at += len(pair) + 1
+        want |= {(f"p{n:03}", cell, ",".join(pairs)) for cell, pairs in cells.items()}
+    assert sorted(tuple(r) for r in profile_cells(table, 69).collect()) == sorted(want)
+    plan = lambda size: profile_cells(table, size)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan(69) and "Window" not in plan(10_000)
