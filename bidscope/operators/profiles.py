@@ -30,7 +30,17 @@ def profiles_from_tag_rows(tag_rows: DataFrame, components: DataFrame) -> DataFr
         tag_rows.where(F.col("first_id").isNotNull())
         .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
     )
-    labelled = attach_component(per_device, components, key="first_id")
+    return profiles_from_device_tags(per_device, components)
+
+
+def profiles_from_device_tags(device_tags: DataFrame, components: DataFrame) -> DataFrame:
+    """Profiles from tags summed per device, ``(first_id, tag, weight)``, and ``(id, component)`` labels.
+
+    Devices without a label are left out.  Each task looks its share of the
+    tags up in a hash table of its share of the labels: a label is one short row
+    per id, while sorting or broadcasting the tags would take many times more.
+    """
+    labelled = attach_component(device_tags, components.hint("shuffle_hash"), key="first_id")
     return merge_tags(labelled.select(F.col("component").alias("profile_id"), "tag", "weight"))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bidscope.operators.graph import connected_components
 from bidscope.operators.identity import ids_column, identified
-from bidscope.operators.profiles import profiles_from_tag_rows
+from bidscope.operators.profiles import profiles_from_device_tags
 from bidscope.operators.tags import identified_tag_rows
 
 
@@ -83,8 +83,7 @@ def update_profiles(
     labels = fresh_labels if kept_labels is None else kept_labels.unionByName(fresh_labels)
     labels.write.mode("overwrite").parquet(f"{out}/labels")
 
-    fresh_tags = tags.join(fresh_labels.select(F.col("id").alias("first_id")), "first_id", "left_semi")
-    profiles = profiles_from_tag_rows(fresh_tags, fresh_labels)
+    profiles = profiles_from_device_tags(tags, fresh_labels)
     if kept_profiles is not None:
         profiles = kept_profiles.unionByName(profiles)
     profiles.write.mode("overwrite").parquet(f"{out}/profiles")

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from bidscope.operators.graph import component_members, connected_components
+from bidscope.operators.profiles import profiles_from_tag_rows
 from bidscope.plans import profiles as plans
 from bidscope.plans.reference_sql import load
 
@@ -214,3 +215,14 @@ def test_business_variants_and_event_profiles(spark, tables_odd):
     want_profiles = Counter((sid.rsplit("#", 1)[0], labels[f]) for sid, f in first.items() if f is not None)
     got_profiles = Counter(tuple(r) for r in plans.event_profiles(spark, tables_odd).collect())
     assert got_profiles == want_profiles
+
+
+def test_tags_are_neither_broadcast_nor_sorted_to_find_their_profile(spark):
+    tags = spark.createDataFrame([("a", "x", 1), ("b", "x", 2), ("b", "y", 3), ("c", "x", 4), ("d", "x", 5)],
+                                 "first_id string, tag string, weight long")
+    labels = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "id string, component string")
+    found = profiles_from_tag_rows(tags, labels)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", "x", 3), ("a", "y", 3), ("c", "x", 4)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan
+    assert "SortMergeJoin" not in plan and "Broadcast" not in plan
