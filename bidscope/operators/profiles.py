Profile history: shuffle tags once on the way to their profile

Symptom: merge_profile_history shuffled 413 MB for a log and store of about 80 MB.
Evidence: three shuffles of all tags, by device and tag, by device and by profile, made up 307 MB; the tags of the stored texts were parsed and shuffled again by each step that reads them.
Fix: tags meet their profile's label before they are summed, so the sum per device and its shuffle are gone; stored tags are summed where their text is, and kept in a checkpoint for the steps that read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1451 -> 1180 s, shuffle 5.04 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.81 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 5244 -> 4356 s, shuffle 30.84 -> 18.99 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 4.94 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 604 -> 608 MB; with hot keys, at 1 GB of input CPU 1160 -> 1105 s, shuffle 4.99 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.81 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -2,10 +2,10 @@
 
 A profile is a connected component of the identity graph, named by its
 smallest id.  Each event's tags belong to the profile of its first id.  Tags
-are summed per (first id, tag) before the join to the component labels, so
-the join and the final aggregation move one row per device and tag instead
-of one per event.  Profiles stay rows ``(profile_id, tag, weight)``; only
-the export views gather a profile into one value.
+are summed per (first id, tag) before the join to the component labels, or
+only per profile after it (see :func:`profiles_from_tag_rows`).  Profiles stay
+rows ``(profile_id, tag, weight)``; only the export views gather a profile into
+one value.
 """
 
 from __future__ import annotations
@@ -24,17 +24,21 @@ def merge_tags(rows: DataFrame) -> DataFrame:
     return rows.groupBy("profile_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
-def profiles_from_tag_rows(tag_rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Profiles from ``(first_id, tag, weight)`` rows and ``(id, component)`` labels."""
-    per_device = (
-        tag_rows.where(F.col("first_id").isNotNull())
-        .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
-    )
-    return profiles_from_device_tags(per_device, components)
+def profiles_from_tag_rows(tag_rows: DataFrame, components: DataFrame, sum_devices: bool = True) -> DataFrame:
+    """Profiles from ``(first_id, tag, weight)`` rows and ``(id, component)`` labels.
+
+    ``sum_devices`` sums tags per device before they meet the labels.  That costs
+    a shuffle of all tags and pays only if devices have many events in each task.
+    The profiles are the same without it.
+    """
+    rows = tag_rows.where(F.col("first_id").isNotNull())
+    if sum_devices:
+        rows = rows.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
+    return profiles_from_device_tags(rows, components)
 
 
 def profiles_from_device_tags(device_tags: DataFrame, components: DataFrame) -> DataFrame:
-    """Profiles from tags summed per device, ``(first_id, tag, weight)``, and ``(id, component)`` labels.
+    """Profiles from tags of devices, ``(first_id, tag, weight)``, and ``(id, component)`` labels.
 
     Devices without a label are left out.  Each task looks its share of the
     tags up in a hash table of its share of the labels: a label is one short row
@@ -86,8 +90,10 @@ def merge_profile_history(
 
     ``history`` has rows ``(row_key, tag, weight)``.  Its tags of weight 0 are
     the ids that a stored profile had, so they link its key to today's ids, and
-    stored weights go to the profile that holds the key now.
+    stored weights go to the profile that holds the key now.  Several steps read
+    the history, so it is checkpointed first.
     """
+    history = history.checkpoint()
     keys = history.select(F.col("row_key").alias("src")).distinct()
     members = history.where("weight = 0").select(F.col("row_key").alias("src"), F.col("tag").alias("dst"))
     links = identity_edges(log).unionByName(members).unionByName(keys.withColumn("dst", F.col("src"))).checkpoint()
@@ -95,7 +101,7 @@ def merge_profile_history(
     rows = identified_tag_rows(log, dictionary, stop).select("first_id", "tag", "weight").unionByName(
         history.select(F.col("row_key").alias("first_id"), "tag", "weight")).unionByName(
         keys.select(F.col("src").alias("first_id"), F.col("src").alias("tag"), F.lit(0).alias("weight")))
-    return profiles_from_tag_rows(rows, components)
+    return profiles_from_tag_rows(rows, components, sum_devices=False)
 
 
 def format_profiles(profiles: DataFrame) -> DataFrame:

@@ -86,9 +86,10 @@ def tag_pairs(text: Column) -> Column:
 def stored_profile_tags(cells: DataFrame) -> DataFrame:
     """The current tag texts as rows ``(row_key, tag, weight)``; a tag listed twice is summed.
 
-    What follows the last complete pair of a text is left out.
+    What follows the last complete pair of a text is left out.  Grouping by the
+    qualifier too, though there is only one, keeps the tags where their text is.
     """
     current = current_cells(cells.where(F.col("qualifier") == F.lit(USER_TAGS)))
-    pairs = current.select("row_key", F.explode(tag_pairs(F.col("value"))).alias("_p"))
-    return pairs.groupBy("row_key", F.col("_p.tag").alias("tag")).agg(
-        F.sum(F.col("_p.weight").cast("long")).alias("weight"))
+    pairs = current.select("row_key", "qualifier", F.explode(tag_pairs(F.col("value"))).alias("_p"))
+    return pairs.groupBy("row_key", "qualifier", F.col("_p.tag").alias("tag")).agg(
+        F.sum(F.col("_p.weight").cast("long")).alias("weight")).drop("qualifier")

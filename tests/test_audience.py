@@ -63,6 +63,8 @@ def test_stored_tags_with_separators_inside(spark):
     ], "row_key string, qualifier string, value string, written_at timestamp")
     assert _rows(stored_profile_tags(cells)) == [
         ("d", "a:1234567890123456789,b", 1), ("k", "", 4), ("k", "IM:1", 0), ("k", "a,b", 5), ("k", "x\ny", 5)]
+    # Only cells are shuffled, not the tags in them.
+    assert stored_profile_tags(cells)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
 def _history(spark, rows):

@@ -226,3 +226,15 @@ def test_tags_are_neither_broadcast_nor_sorted_to_find_their_profile(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "BuildRight" in plan
     assert "SortMergeJoin" not in plan and "Broadcast" not in plan
+
+
+def test_tags_are_shuffled_once_to_their_label_and_once_to_their_sum(spark):
+    tags = spark.createDataFrame([("a", "x", 1), ("a", "x", 1), ("b", "x", 2), (None, "x", 7), ("a", None, 1), ("b", None, 2), ("d", "x", 5)],
+                                 "first_id string, tag string, weight long")
+    labels = spark.createDataFrame([("a", "a"), ("b", "a")], "id string, component string")
+    found = profiles_from_tag_rows(tags, labels, sum_devices=False)
+    assert {tuple(r) for r in found.collect()} == {("a", "x", 4), ("a", None, 3)}
+    assert {tuple(r) for r in profiles_from_tag_rows(tags, labels).collect()} == {("a", "x", 4), ("a", None, 3)}
+    # Tags to labels, labels to tags, and partial sums to their profile.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 3
