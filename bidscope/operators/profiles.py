@@ -67,20 +67,21 @@ def event_profiles(log: DataFrame, components: DataFrame | None = None) -> DataF
 
 def user_profiles(
     log: DataFrame, dictionary: DataFrame, stop: DataFrame, areas: DataFrame | None = None,
-    components: DataFrame | None = None,
+    components: DataFrame | None = None, sum_devices: bool = True,
 ) -> DataFrame:
     """The whole profile computation: ``(profile_id, tag, weight)``.
 
     ``dictionary`` is the tag-mode app dictionary and ``stop`` the stop-word
     set; with ``areas`` (the business-area store) business tags of each
-    event's location are included.  Member ids appear at weight 0.
+    event's location are included.  Member ids appear at weight 0.  See
+    :func:`profiles_from_tag_rows` for ``sum_devices``.
     """
     tag_rows = identified_tag_rows(log, dictionary, stop).select("first_id", "tag", "weight")
     if areas is not None:
         tag_rows = tag_rows.unionByName(business_tag_rows(log, areas))
     if components is None:
         components = identity_components(log)
-    return profiles_from_tag_rows(tag_rows, components)
+    return profiles_from_tag_rows(tag_rows, components, sum_devices)
 
 
 def merge_profile_history(

@@ -56,7 +56,8 @@ def tag_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles that each tag can target, and how many of them have clicked."""
     log = inputs.log(spark, tables_dir)
     components = G.identity_components(log)
-    profiles = P.user_profiles(log, inputs.dict_tags(spark, tables_dir), inputs.stop(spark, tables_dir), components=components)
+    profiles = P.user_profiles(log, inputs.dict_tags(spark, tables_dir), inputs.stop(spark, tables_dir),
+                               components=components, sum_devices=False)
     return A.tag_audiences(log, profiles, components)
 
 

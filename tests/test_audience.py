@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import datetime
 
 from bidscope.operators import audience as A
@@ -48,6 +50,14 @@ def test_tag_audiences_count_clickers_by_profile(spark):
     assert _rows(A.tag_audiences(log, tags, G.identity_components(log))) == [("", 1, 1), ("red", 2, 1)]
 
 
+def test_tag_audiences_do_not_sum_tags_per_device(spark, tables_small):
+    found = profiles.tag_audiences(spark, tables_small)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(first_id#\d+, tag#", plan)
+    counts = Counter(r.tag for r in profiles.user_profiles(spark, tables_small).collect() if r.weight > 0)
+    assert {r.tag: r.profiles for r in found.collect()} == counts
+
+
 def test_members_by_rows_hold_what_members_hold(spark, tables_small):
     rows = profiles.component_members_by_rows(spark, tables_small).collect()
     lists = profiles.component_members(spark, tables_small).collect()
